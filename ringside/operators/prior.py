@@ -60,15 +60,15 @@ def prior_state(
     df: DataFrame,
     key: str,
     bucket: str,
-    order: list[str],
+    order: list[str | Column],
     spec: PriorSpec,
     position_col: str = "_pos",
     prev_bucket_col: str = "_prev_bucket",
 ) -> DataFrame:
     """Add the state of each row's earlier rows (same ``key``) to ``df``.
 
-    Rows are ordered by ``bucket`` then ``order``; ``order`` must make that
-    order total within a key.  Besides the outputs named in ``spec`` the
+    Rows are ordered by ``bucket`` then ``order`` (names or sort columns such
+    as ``asc_nulls_last``); ``order`` must make that order total within a key.  Besides the outputs named in ``spec`` the
     result carries ``position_col`` (1-based position of the row within its
     key) and ``prev_bucket_col`` (bucket of the latest earlier row).
     """

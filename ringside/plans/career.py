@@ -22,7 +22,12 @@ from ringside.operators.unpivot import unpivot_sides
 from ringside.schemas import OWN_STATS, RECEIVED_STATS, STATS
 
 KEYS = ["bout_id", "fighter"]
-ORDER = ["opponent", "bout_id"]
+
+
+def order() -> list[Column]:
+    """Tie-break within a day: opponent name (missing names last), then bout id."""
+    return [F.col("opponent").asc_nulls_last(), F.col("bout_id").asc()]
+
 IDENTITY = ["bout_id", "fighter", "event_date", "opponent"]
 
 SIDE_HEADER = [
@@ -170,7 +175,7 @@ def _layoff() -> Column:
 def compact_state(sides: DataFrame) -> DataFrame:
     """The 54 compact pre-bout features for every side row with an earlier row."""
     outcomes = with_outcomes(sides)
-    state = prior_state(outcomes, "fighter", "event_date", ORDER, _compact_spec())
+    state = prior_state(outcomes, "fighter", "event_date", order(), _compact_spec())
     state = state.filter(F.col("_pos") > 1)
     minutes = _guard(F.col("__minutes") / F.lit(100.0), "fight_duration_lag1")
     features: dict[str, Column] = {
@@ -207,7 +212,7 @@ def pre_bout_record(sides: DataFrame) -> DataFrame:
         lasts={"fight_duration": F.col("fight_duration"), "sig_strikes": F.col("sig_strikes")},
         positions={"__last_loss": ~F.col("win"), "__last_win": F.col("win")},
     )
-    state = prior_state(sides, "fighter", "event_date", ORDER, spec).filter(F.col("_pos") > 1)
+    state = prior_state(sides, "fighter", "event_date", order(), spec).filter(F.col("_pos") > 1)
     time = F.col("__minutes") / F.lit(100.0)
     streaks = _streaks()
     return state.select(
@@ -228,7 +233,7 @@ def prior_knockouts(sides: DataFrame) -> DataFrame:
     """Knockout losses before each bout: lagged count, full count, last-bout flag."""
     outcomes = with_outcomes(sides)
     spec = PriorSpec(sums={"__ko": _int("lost_by_ko")}, lasts={"lost_by_ko": F.col("lost_by_ko")})
-    state = prior_state(outcomes, "fighter", "event_date", ORDER, spec).filter(F.col("_pos") > 1)
+    state = prior_state(outcomes, "fighter", "event_date", order(), spec).filter(F.col("_pos") > 1)
     last = F.coalesce(F.col("lost_by_ko_lag1"), F.lit(False))
     return state.select(
         *IDENTITY,
@@ -241,7 +246,7 @@ def prior_knockouts(sides: DataFrame) -> DataFrame:
 def recent_form(sides: DataFrame) -> DataFrame:
     """Share of wins over the latest three earlier bouts (fewer when not available)."""
     spec = PriorSpec(lasts={"win": _int("win")}, depth=3)
-    state = prior_state(sides, "fighter", "event_date", ORDER, spec).filter(F.col("_pos") > 1)
+    state = prior_state(sides, "fighter", "event_date", order(), spec).filter(F.col("_pos") > 1)
     lags = [F.col(f"win_lag{i}") for i in (1, 2, 3)]
     n = F.least(F.col("_pos") - 1, F.lit(3)).cast("int")
     total = sum((F.coalesce(c, F.lit(0)) for c in lags), F.lit(0))
