@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning
+from ringside.plans import career, cleaning, extended
 from ringside.sources import tables
 
 
@@ -109,3 +109,28 @@ def prior_knockouts(spark: SparkSession, root: str) -> DataFrame:
 def recent_form(spark: SparkSession, root: str) -> DataFrame:
     """Win share over the latest three earlier bouts."""
     return career.recent_form(_sides(spark, root))
+
+
+def result_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Extended result-based career ratios before each bout."""
+    return extended.result_ratios(_sides(spark, root))
+
+
+def control_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-bout control and takedown ratios and their career means."""
+    return extended.control_ratios(_sides(spark, root))
+
+
+def accuracy_defense(spark: SparkSession, root: str) -> DataFrame:
+    """Career strike accuracy and defense ratios and their running means."""
+    return extended.accuracy_defense(_sides(spark, root))
+
+
+def last3_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Means of the 93 per-bout inputs over the latest three earlier bouts."""
+    return extended.last3_averages(_sides(spark, root))
+
+
+def career_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Running best and worst of the 93 per-bout inputs before each bout."""
+    return extended.career_extremes(_sides(spark, root))

@@ -222,3 +222,128 @@ MENS_COHORT_SQL = f"""SELECT DISTINCT fighter FROM (
 
 APPLY_NAME_ALIASES_SQL = f"""WITH {CLEAN_BOUTS_CTE}
 SELECT bout_id, weight_class, fighter1, fighter2, winner FROM aliased"""
+
+
+def _nz(x: str) -> str:
+    return f"(CASE WHEN ({x}) = 0 THEN 1 ELSE ({x}) END)"
+
+
+def _rate(a: str, b: str) -> str:
+    return f"CAST({a} AS DOUBLE) / greatest({b}, 1)"
+
+
+_ATTEMPTS = (
+    "CASE WHEN takedown_perc IS NULL OR takedown_perc = 0 THEN 0"
+    " ELSE coalesce(round_even(CAST(takedowns AS DOUBLE) / (CAST(takedown_perc AS DOUBLE) / 100.0), 0), 0) END"
+)
+
+CONTROL_RATIOS_SQL = f"""WITH {SIDES_CTE},
+rows AS (
+  SELECT *, row_number() {_ORDERED} AS pos,
+    CAST(control_time AS DOUBLE) / {_nz('fight_duration')} AS cr,
+    CAST(takedowns AS DOUBLE) / {_nz(_ATTEMPTS)} AS tr
+  FROM sides
+)
+SELECT bout_id, fighter, event_date, opponent,
+  lag(cr) {_ORDERED} AS control_ratio_prev,
+  avg(cr) {_PRIOR} AS control_ratio_mean,
+  lag(tr) {_ORDERED} AS takedown_success_ratio_prev,
+  avg(tr) {_PRIOR} AS takedown_success_ratio_mean
+FROM rows
+QUALIFY pos > 1"""
+
+_ACC = [
+    ("sig_strikes", "sig_head_attempted + sig_body_attempted + sig_leg_attempted"),
+    ("sig_head_landed", "sig_head_attempted"),
+    ("sig_body_landed", "sig_body_attempted"),
+    ("sig_leg_landed", "sig_leg_attempted"),
+    ("sig_clinch_landed", "sig_clinch_attempted"),
+    ("sig_ground_landed", "sig_ground_attempted"),
+]
+_UPTO = f"{_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+def _acc_ratio(landed: str, attempted: str, defense: bool) -> str:
+    ratio = (
+        f"CAST(coalesce(sum({landed}) {_UPTO}, 0) AS DOUBLE)"
+        f" / {_nz(f'coalesce(sum({attempted}) {_UPTO}, 0)')}"
+    )
+    if defense:
+        ratio = f"1 - {ratio}"
+    return f"CASE WHEN ({landed}) IS NULL OR ({attempted}) IS NULL THEN NULL ELSE {ratio} END"
+
+
+def _received(expr: str) -> str:
+    for t in ("head", "body", "leg", "clinch", "ground"):
+        expr = expr.replace(f"sig_{t}_attempted", f"sig_{t}_attempted_received")
+    return expr
+
+
+_ACC_COLS = []
+for _l, _a in _ACC:
+    _ACC_COLS.append(f"{_acc_ratio(_l, _a, False)} AS {_l}_accuracy")
+    _ACC_COLS.append(f"{_acc_ratio(_l + '_received', _received(_a), True)} AS {_l}_received_defense")
+_ACC_OUT = []
+for _l, _ in _ACC:
+    for _n in (f"{_l}_accuracy", f"{_l}_received_defense"):
+        _ACC_OUT.append(f"lag({_n}) {_ORDERED} AS {_n}_prev")
+        _ACC_OUT.append(f"avg({_n}) {_PRIOR} AS {_n}_avg")
+
+ACCURACY_DEFENSE_SQL = f"""WITH {SIDES_CTE},
+ratios AS (
+  SELECT bout_id, fighter, event_date, opponent, row_number() {_ORDERED} AS pos,
+    {", ".join(_ACC_COLS)}
+  FROM sides
+)
+SELECT bout_id, fighter, event_date, opponent,
+  {", ".join(_ACC_OUT)}
+FROM ratios
+QUALIFY pos > 1"""
+
+_FIN = "(n_won_by_ko + n_won_by_sub)"
+RESULT_RATIOS_SQL = f"""WITH {SIDES_CTE},
+one AS (
+  SELECT *, row_number() {_ORDERED} AS pos,
+    coalesce(sum(CAST(win AS INTEGER)) {_PRIOR}, 0) AS n_wins,
+    coalesce(sum(CAST(NOT win AS INTEGER)) {_PRIOR}, 0) AS n_losses,
+    coalesce(sum(CAST(performance_bonus AS INTEGER)) {_PRIOR}, 0) AS n_bonus,
+    coalesce(sum(CAST(round(fight_duration * 100) AS BIGINT)) {_PRIOR}, 0) / 100.0 AS minutes,
+    coalesce(sum(CAST(won_by_ko AS INTEGER)) {_PRIOR}, 0) AS n_won_by_ko,
+    coalesce(sum(CAST(won_by_sub AS INTEGER)) {_PRIOR}, 0) AS n_won_by_sub,
+    coalesce(sum(CAST(won_by_decision AS INTEGER)) {_PRIOR}, 0) AS n_won_by_decision,
+    coalesce(sum(CAST(lost_by_ko AS INTEGER)) {_PRIOR}, 0) AS n_lost_by_ko,
+    coalesce(sum(CAST(lost_by_sub AS INTEGER)) {_PRIOR}, 0) AS n_lost_by_sub,
+    coalesce(sum(CAST(lost_by_decision AS INTEGER)) {_PRIOR}, 0) AS n_lost_by_decision
+  FROM outcomes
+),
+two AS (
+  SELECT *,
+    pos - coalesce(max(CASE WHEN NOT win THEN pos END) {_UPTO}, 0) AS streak_after,
+    win AND n_losses > 0 AS comeback
+  FROM one
+),
+three AS (
+  SELECT *,
+    coalesce(max(streak_after) {_PRIOR}, 0) AS longest,
+    coalesce(sum(CAST(comeback AS INTEGER)) {_PRIOR}, 0) AS comebacks
+  FROM two
+)
+SELECT bout_id, fighter, event_date, opponent, pos - 1 AS fights,
+  {_rate('n_won_by_ko', 'pos - 1')} AS ko_win_rate,
+  {_rate('n_lost_by_ko', 'pos - 1')} AS ko_loss_rate,
+  {_rate('n_won_by_sub', 'pos - 1')} AS sub_win_rate,
+  {_rate('n_lost_by_sub', 'pos - 1')} AS sub_loss_rate,
+  {_rate('n_won_by_decision', 'pos - 1')} AS decision_win_rate,
+  {_rate('n_lost_by_decision', 'pos - 1')} AS decision_loss_rate,
+  {_rate('n_wins', 'pos - 1')} AS win_rate,
+  {_rate(_FIN, 'pos - 1')} AS finish_rate,
+  {_rate('minutes', 'pos - 1')} AS average_fight_duration,
+  {_rate('n_bonus', 'pos - 1')} AS performance_bonus_rate,
+  {_rate(_FIN, 'n_wins')} AS win_by_ko_or_sub_rate,
+  CAST(n_wins AS DOUBLE) / {_nz('n_losses')} AS win_to_loss_ratio,
+  comebacks AS comeback_wins,
+  {_rate('comebacks', 'pos - 1')} AS comeback_win_rate,
+  {_rate(_FIN, 'longest')} AS finish_to_win_streak_ratio,
+  {_rate(_FIN, 'n_lost_by_ko + n_lost_by_sub')} AS finish_dominance_ratio
+FROM three
+WHERE pos > 1"""

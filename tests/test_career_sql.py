@@ -19,6 +19,9 @@ CASES = [
     ("prior_knockouts", sql.PRIOR_KNOCKOUTS_SQL, ["bout_id", "fighter"], None),
     ("recent_form", sql.RECENT_FORM_SQL, ["bout_id", "fighter"], None),
     ("compact_state", sql.COMPACT_STATE_SQL, ["bout_id", "fighter"], None),
+    ("control_ratios", sql.CONTROL_RATIOS_SQL, ["bout_id", "fighter"], None),
+    ("accuracy_defense", sql.ACCURACY_DEFENSE_SQL, ["bout_id", "fighter"], None),
+    ("result_ratios", sql.RESULT_RATIOS_SQL, ["bout_id", "fighter"], None),
 ]
 
 
