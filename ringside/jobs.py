@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning, extended
+from ringside.plans import career, cleaning, extended, matchups
+from ringside.session import work_dir
 from ringside.sources import tables
 
 
@@ -96,9 +97,32 @@ def pre_bout_record(spark: SparkSession, root: str) -> DataFrame:
     return career.pre_bout_record(_sides(spark, root))
 
 
+def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new stored table under the checkpoint folder and read it back.
+
+    Cuts the lineage: later jobs read the written columns instead of
+    recomputing the windows, and a lost executor costs a re-read, not a
+    recompute of the whole career state.
+    """
+    path = work_dir(spark, name)
+    tables.overwrite_table(df, path, partition_by)
+    return spark.read.parquet(path)
+
+
+def _with_year(df: DataFrame, date_col: str = "event_date") -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return df.withColumn("event_year", F.year(date_col))
+
+
+def _stored_compact_state(spark: SparkSession, root: str) -> DataFrame:
+    state = career.compact_state(_sides(spark, root))
+    return store(spark, _with_year(state), "compact_state", ["event_year"]).drop("event_year")
+
+
 def compact_state(spark: SparkSession, root: str) -> DataFrame:
-    """The 54 compact pre-bout features per (bout, fighter)."""
-    return career.compact_state(_sides(spark, root))
+    """The 54 compact pre-bout features per (bout, fighter), stored for training and scoring."""
+    return _stored_compact_state(spark, root)
 
 
 def prior_knockouts(spark: SparkSession, root: str) -> DataFrame:
@@ -134,3 +158,95 @@ def last3_averages(spark: SparkSession, root: str) -> DataFrame:
 def career_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Running best and worst of the 93 per-bout inputs before each bout."""
     return extended.career_extremes(_sides(spark, root))
+
+
+
+# -- pairing, training rows, snapshots ------------------------------------------
+
+
+def _profiles(spark: SparkSession, root: str) -> DataFrame:
+    return clean_fighter_profiles(spark, root)
+
+
+def _profile_with_record(spark: SparkSession, root: str, state: DataFrame) -> DataFrame:
+    return matchups.outside_record(_profiles(spark, root), state)
+
+
+def outside_record(spark: SparkSession, root: str) -> DataFrame:
+    """Wins and losses earned outside the stored bouts, per clean profile."""
+    state = career.compact_state(_sides(spark, root))
+    return matchups.outside_record(_profiles(spark, root), state).select(
+        "fighter", "stored_wins", "stored_losses", "wins_outside", "losses_outside"
+    )
+
+
+def mirrored_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean bout in both orientations with the side's result."""
+    return matchups.mirrored_labels(_sides(spark, root))
+
+
+def balanced_bout_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One labelled row per clean bout, winner slotted by a seeded coin flip."""
+    return matchups.balanced_bout_labels(_clean(spark, root))
+
+
+def state_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Slot-1 minus slot-2 compact features per labelled bout."""
+    labels = matchups.balanced_bout_labels(_clean(spark, root))
+    return matchups.state_diff(labels, career.compact_state(_sides(spark, root)))
+
+
+def profile_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Slot-1 minus slot-2 height, reach, outside record and age per labelled bout."""
+    labels = matchups.balanced_bout_labels(_clean(spark, root))
+    profile = _profile_with_record(spark, root, career.compact_state(_sides(spark, root)))
+    return matchups.profile_diff(labels, profile).select(
+        "bout_id", "event_date", "fighter1", "fighter2", *matchups.PROFILE_DIFFS
+    )
+
+
+def _training_set(spark: SparkSession, root: str) -> DataFrame:
+    state = _stored_compact_state(spark, root)
+    labels = matchups.balanced_bout_labels(_clean(spark, root))
+    return matchups.compact_training_set(labels, state, _profile_with_record(spark, root, state))
+
+
+def compact_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled bouts with the 59 difference features, complete rows only."""
+    return _training_set(spark, root)
+
+
+def training_rows_after_year(spark: SparkSession, root: str, year: int = 2010) -> DataFrame:
+    """Training rows dated after 1 January of ``year``; features use the full history."""
+    return matchups.after_year(_training_set(spark, root), year)
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    state = _stored_compact_state(spark, root)
+    snaps = matchups.snapshot_table(state, _profile_with_record(spark, root, state))
+    return store(spark, snaps, "snapshot_table")
+
+
+def snapshot_table(spark: SparkSession, root: str) -> DataFrame:
+    """Stored complete-case snapshots (state plus profile) that scoring looks up."""
+    return _snapshots(spark, root)
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "matchup_requests")
+
+
+def state_as_of_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each request side's latest snapshot on or before the requested date."""
+    found = matchups.state_as_of(_requests(spark, root), _snapshots(spark, root), ["wins"])
+    return matchups.state_as_of_view(found)
+
+
+def matchup_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring rows for requested match-ups, each side at its own date."""
+    return matchups.matchup_diff(_requests(spark, root), _snapshots(spark, root))
+
+
+def conform_features(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring rows in exact training feature order, without keys or label."""
+    return matchups.conform_features(matchup_diff(spark, root))
