@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning, extended, matchups
+from ringside.plans import career, cleaning, extended, matchups, reports
 from ringside.session import work_dir
 from ringside.sources import tables
 
@@ -250,3 +250,45 @@ def matchup_diff(spark: SparkSession, root: str) -> DataFrame:
 def conform_features(spark: SparkSession, root: str) -> DataFrame:
     """Scoring rows in exact training feature order, without keys or label."""
     return matchups.conform_features(matchup_diff(spark, root))
+
+
+# -- reports -----------------------------------------------------------------------
+
+
+def fighter_history(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Chosen fighters' clean bouts in career order (default: the three busiest)."""
+    return reports.fighter_history(_sides(spark, root), names)
+
+
+def fighter_leaderboard(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Fighters ranked by stored wins."""
+    return reports.fighter_leaderboard(_sides(spark, root), k)
+
+
+def fighter_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One career summary row per fighter."""
+    return reports.fighter_career_summary(_sides(spark, root))
+
+
+def method_mix_by_class_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of bouts by method class per weight class and year."""
+    return reports.method_mix_by_class_year(_clean(spark, root))
+
+
+def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the raw bouts and fighters tables."""
+    return reports.missing_value_profile({"bouts": _bouts(spark, root), "fighters": _fighters(spark, root)})
+
+
+def _metrics(spark: SparkSession, root: str) -> DataFrame:
+    return tables.nan_to_null(tables.read_table(spark, root, "run_metrics"))
+
+
+def fold_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fold metrics per parameter set."""
+    return reports.fold_means(_metrics(spark, root))
+
+
+def rank_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The five runs with the best mean AUC, and the best one."""
+    return reports.rank_runs(_metrics(spark, root))

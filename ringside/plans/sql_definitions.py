@@ -347,3 +347,82 @@ SELECT bout_id, fighter, event_date, opponent, pos - 1 AS fights,
   {_rate(_FIN, 'n_lost_by_ko + n_lost_by_sub')} AS finish_dominance_ratio
 FROM three
 WHERE pos > 1"""
+
+FIGHTER_LEADERBOARD_SQL = f"""WITH {SIDES_CTE},
+totals AS (SELECT fighter, count(*) FILTER (WHERE win) AS wins, count(*) AS bouts FROM sides GROUP BY fighter)
+SELECT CAST(row_number() OVER (ORDER BY wins DESC, fighter) AS INTEGER) AS rank, fighter, wins, bouts
+FROM totals ORDER BY wins DESC, fighter LIMIT 100"""
+
+FIGHTER_HISTORY_SQL = f"""WITH {SIDES_CTE},
+top AS (SELECT fighter FROM sides GROUP BY fighter ORDER BY count(*) DESC, fighter LIMIT 3)
+SELECT fighter, CAST(row_number() {_ORDERED} AS INTEGER) AS seq, bout_id, event_date, opponent, win,
+  win_method_type, fight_duration
+FROM sides WHERE fighter IN (SELECT fighter FROM top)"""
+
+FIGHTER_CAREER_SUMMARY_SQL = f"""WITH {SIDES_CTE},
+ranked AS (SELECT *, row_number() {_ORDERED} AS pos FROM outcomes),
+streaks AS (
+  SELECT *, pos - coalesce(max(CASE WHEN NOT win THEN pos END) {_UPTO}, 0) AS streak FROM ranked
+)
+SELECT fighter, count(*) AS bouts, count(*) FILTER (WHERE win) AS wins, count(*) FILTER (WHERE NOT win) AS losses,
+  min(event_date) AS first_bout, max(event_date) AS last_bout, max(streak) AS longest_win_streak,
+  count(*) FILTER (WHERE won_by_ko OR won_by_sub) AS finishes,
+  coalesce(sum(CAST(round(fight_duration * 100) AS BIGINT)), 0) / 100.0 AS minutes,
+  CASE WHEN coalesce(sum(CAST(round(fight_duration * 100) AS BIGINT)), 0) = 0 THEN NULL
+       ELSE coalesce(sum(sig_strikes), 0) / (sum(CAST(round(fight_duration * 100) AS BIGINT)) / 100.0) END
+    AS sig_strikes_per_minute
+FROM streaks GROUP BY fighter"""
+
+METHOD_MIX_BY_CLASS_YEAR_SQL = f"""WITH {CLEAN_BOUTS_CTE},
+kinds AS (
+  SELECT weight_class, CAST(year(event_date) AS INTEGER) AS year,
+    CASE WHEN win_method_type = 'KO/TKO' THEN 'ko' WHEN win_method_type = 'Submission' THEN 'sub'
+         WHEN contains(win_method_type, 'Decision') THEN 'decision' ELSE 'other' END AS kind
+  FROM clean
+)
+SELECT weight_class, year, count(*) AS bouts,
+  count(*) FILTER (WHERE kind = 'ko') AS ko, count(*) FILTER (WHERE kind = 'sub') AS sub,
+  count(*) FILTER (WHERE kind = 'decision') AS decision, count(*) FILTER (WHERE kind = 'other') AS other,
+  (count(*) FILTER (WHERE kind = 'ko') + count(*) FILTER (WHERE kind = 'sub')) / count(*) AS finish_share
+FROM kinds GROUP BY weight_class, year"""
+
+
+def _missing_profile(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for name, is_text in columns:
+        cond = f"{name} IS NULL"
+        if is_text:
+            cond += f" OR regexp_replace({name}, '^\\s+|\\s+$', '', 'g') IN ('', '--', '---')"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows,"
+            f" count(*) FILTER (WHERE {cond}) AS missing,"
+            f" count(*) FILTER (WHERE {cond}) / count(*) AS missing_share FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _columns(schema) -> list[tuple[str, bool]]:
+    from pyspark.sql import types as T
+
+    return [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
+
+
+def _missing_value_profile_sql() -> str:
+    from ringside.schemas import BOUTS, FIGHTERS
+
+    return _missing_profile("bouts", _columns(BOUTS)) + "\nUNION ALL " + _missing_profile("fighters", _columns(FIGHTERS))
+
+
+MISSING_VALUE_PROFILE_SQL = _missing_value_profile_sql()
+
+FOLD_MEANS_SQL = """SELECT params, count(*) AS folds, avg(train_accuracy) AS train_accuracy,
+  avg(test_accuracy) AS test_accuracy, avg(roc_auc) AS roc_auc
+FROM run_metrics GROUP BY params"""
+
+RANK_RUNS_SQL = """WITH per_run AS (
+  SELECT run_id, avg(roc_auc) AS mean_auc, min(params) AS params FROM run_metrics GROUP BY run_id
+  HAVING avg(roc_auc) IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_auc DESC, run_id) AS INTEGER) AS rank, run_id, params, mean_auc,
+  row_number() OVER (ORDER BY mean_auc DESC, run_id) = 1 AS best
+FROM per_run ORDER BY mean_auc DESC, run_id LIMIT 5"""

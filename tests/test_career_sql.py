@@ -22,6 +22,13 @@ CASES = [
     ("control_ratios", sql.CONTROL_RATIOS_SQL, ["bout_id", "fighter"], None),
     ("accuracy_defense", sql.ACCURACY_DEFENSE_SQL, ["bout_id", "fighter"], None),
     ("result_ratios", sql.RESULT_RATIOS_SQL, ["bout_id", "fighter"], None),
+    ("fighter_leaderboard", sql.FIGHTER_LEADERBOARD_SQL, ["rank"], None),
+    ("fighter_history", sql.FIGHTER_HISTORY_SQL, ["fighter", "seq"], None),
+    ("fighter_career_summary", sql.FIGHTER_CAREER_SUMMARY_SQL, ["fighter"], None),
+    ("method_mix_by_class_year", sql.METHOD_MIX_BY_CLASS_YEAR_SQL, ["weight_class", "year"], None),
+    ("missing_value_profile", sql.MISSING_VALUE_PROFILE_SQL, ["table_name", "column_name"], None),
+    ("fold_means", sql.FOLD_MEANS_SQL, ["params"], None),
+    ("rank_runs", sql.RANK_RUNS_SQL, ["rank"], None),
 ]
 
 
