@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning, extended, matchups, reports
+from ringside.plans import career, cleaning, extended, matchups, odds_jobs, reports
 from ringside.session import work_dir
-from ringside.sources import tables
+from ringside.sources import odds, tables
 
 
 def _bouts(spark: SparkSession, root: str) -> DataFrame:
@@ -292,3 +292,61 @@ def fold_means(spark: SparkSession, root: str) -> DataFrame:
 def rank_runs(spark: SparkSession, root: str) -> DataFrame:
     """The five runs with the best mean AUC, and the best one."""
     return reports.rank_runs(_metrics(spark, root))
+
+
+# -- odds ------------------------------------------------------------------------------
+
+
+def _snapshots_table(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "odds_snapshots")
+
+
+def flatten_odds_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current-odds payloads, one row per event, bookmaker, market and outcome."""
+    return odds.flatten_current(_snapshots_table(spark, root))
+
+
+def flatten_odds_history(spark: SparkSession, root: str) -> DataFrame:
+    """Historical-odds payloads in the same one-row-per-outcome layout."""
+    return odds.flatten_history(_snapshots_table(spark, root))
+
+
+def odds_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Dates that already have stored odds, with snapshot and outcome counts."""
+    return odds_jobs.odds_dates(_snapshots_table(spark, root))
+
+
+def bouts_missing_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Label dates after the cut-off without a stored odds snapshot."""
+    return odds_jobs.bouts_missing_odds(mirrored_labels(spark, root), _snapshots_table(spark, root))
+
+
+def bout_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Historical bookmaker prices attached to labelled bouts."""
+    return odds_jobs.bout_odds(mirrored_labels(spark, root), _snapshots_table(spark, root))
+
+
+def favourite_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often the bookmakers' favourite won, per bookmaker."""
+    return odds_jobs.favourite_win_rate(bout_odds(spark, root))
+
+
+def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Mean bookmaker overround per bookmaker and month."""
+    return odds_jobs.bookmaker_margin(_snapshots_table(spark, root))
+
+
+def odds_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill bout odds for backlog dates into a stored table; returns the table."""
+    out = work_dir(spark, "bout_odds")
+    odds_jobs.backfill_bout_odds(
+        spark, mirrored_labels(spark, root), _snapshots_table(spark, root), out, out + "_rejects"
+    )
+    return spark.read.schema(odds_jobs.BOUT_ODDS_SCHEMA).parquet(out)
+
+
+def odds_current_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Append current-odds quotes to a stored quotes table; returns the table."""
+    out = work_dir(spark, "odds_quotes")
+    odds_jobs.ingest_current_quotes(spark, _snapshots_table(spark, root), out, out + "_rejects")
+    return spark.read.schema(odds.QUOTES_SCHEMA).parquet(out)

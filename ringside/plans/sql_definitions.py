@@ -426,3 +426,86 @@ RANK_RUNS_SQL = """WITH per_run AS (
 SELECT CAST(row_number() OVER (ORDER BY mean_auc DESC, run_id) AS INTEGER) AS rank, run_id, params, mean_auc,
   row_number() OVER (ORDER BY mean_auc DESC, run_id) = 1 AS best
 FROM per_run ORDER BY mean_auc DESC, run_id LIMIT 5"""
+
+_EVENT_SHAPE = (
+    '{"id":"VARCHAR","sport_key":"VARCHAR","sport_title":"VARCHAR","commence_time":"VARCHAR",'
+    '"home_team":"VARCHAR","away_team":"VARCHAR","bookmakers":[{"key":"VARCHAR","title":"VARCHAR",'
+    '"last_update":"VARCHAR","markets":[{"key":"VARCHAR","last_update":"VARCHAR",'
+    '"outcomes":[{"name":"VARCHAR","price":"DOUBLE"}]}]}]}'
+)
+
+
+def _flatten_sql(historical: bool) -> str:
+    if historical:
+        events = f"json_transform(payload, '{{\"data\":[{_EVENT_SHAPE}]}}').data"
+        first = "{"
+    else:
+        events = f"json_transform(payload, '[{_EVENT_SHAPE}]')"
+        first = "["
+    return f"""(WITH ev AS (
+  SELECT snapshot_id, snapshot_date, unnest({events}) AS e
+  FROM odds_snapshots WHERE left(ltrim(payload), 1) = '{first}' AND json_valid(payload)
+), bk AS (SELECT *, unnest(e.bookmakers) AS b FROM ev),
+mk AS (SELECT *, unnest(b.markets) AS m FROM bk),
+oc AS (SELECT *, unnest(m.outcomes) AS o FROM mk)
+SELECT snapshot_id, snapshot_date, e.id AS event_id, e.sport_key AS sport_key, e.sport_title AS sport_title,
+  try_cast(e.commence_time AS TIMESTAMP) AS commence_time, e.home_team AS home_team, e.away_team AS away_team,
+  b.key AS bookmaker_key, b.title AS bookmaker_title, try_cast(b.last_update AS TIMESTAMP) AS bookmaker_last_update,
+  m.key AS market_key, try_cast(m.last_update AS TIMESTAMP) AS market_last_update,
+  o.name AS outcome_name, o.price AS outcome_price
+FROM oc)"""
+
+
+FLATTEN_ODDS_CURRENT_SQL = f"SELECT * FROM {_flatten_sql(False)}"
+FLATTEN_ODDS_HISTORY_SQL = f"SELECT * FROM {_flatten_sql(True)}"
+
+ODDS_DATES_SQL = f"""WITH flat AS (SELECT * FROM {_flatten_sql(False)} UNION ALL SELECT * FROM {_flatten_sql(True)}),
+snaps AS (SELECT snapshot_date, count(*) AS snapshots FROM odds_snapshots WHERE snapshot_date IS NOT NULL GROUP BY 1),
+outs AS (SELECT snapshot_date, count(*) AS outcomes FROM flat GROUP BY 1)
+SELECT s.snapshot_date, s.snapshots, coalesce(o.outcomes, 0) AS outcomes
+FROM snaps s LEFT JOIN outs o USING (snapshot_date)"""
+
+BOUTS_MISSING_ODDS_SQL = f"""WITH {SIDES_CTE}
+SELECT event_date, count(*) AS bouts FROM sides
+WHERE event_date > DATE '2022-01-01'
+  AND event_date NOT IN (SELECT snapshot_date FROM odds_snapshots WHERE snapshot_date IS NOT NULL)
+GROUP BY event_date"""
+
+_BOUT_ODDS_BODY = f"""bout_odds AS (
+  SELECT s.bout_id, s.event_date, s.fighter, s.opponent, s.win, h.snapshot_id, h.bookmaker_key,
+    h.bookmaker_last_update, h.outcome_name, h.outcome_price
+  FROM sides s JOIN {_flatten_sql(True)} h
+    ON h.snapshot_date = s.event_date AND h.home_team = s.fighter AND h.away_team = s.opponent
+  WHERE s.event_date > DATE '2022-01-01'
+),
+complete AS (
+  SELECT * FROM bout_odds WHERE bout_id IS NOT NULL AND event_date IS NOT NULL AND fighter IS NOT NULL
+    AND opponent IS NOT NULL AND win IS NOT NULL AND snapshot_id IS NOT NULL AND bookmaker_key IS NOT NULL
+    AND bookmaker_last_update IS NOT NULL AND outcome_name IS NOT NULL AND outcome_price IS NOT NULL
+)"""
+
+BOUT_ODDS_SQL = f"""WITH {SIDES_CTE},
+{_BOUT_ODDS_BODY}
+SELECT * FROM complete"""
+
+FAVOURITE_WIN_RATE_SQL = f"""WITH {SIDES_CTE},
+{_BOUT_ODDS_BODY},
+grp AS (
+  SELECT bout_id, bookmaker_key, snapshot_id, any_value(win) AS win,
+    min(outcome_price) FILTER (WHERE outcome_name = fighter) AS pf,
+    min(outcome_price) FILTER (WHERE outcome_name <> fighter AND outcome_name = opponent) AS po
+  FROM complete GROUP BY 1, 2, 3
+)
+SELECT bookmaker_key, count(*) AS priced, count(*) FILTER (WHERE (pf < po) = win) AS favourite_wins,
+  count(*) FILTER (WHERE (pf < po) = win) / count(*) AS rate
+FROM grp WHERE pf IS NOT NULL AND po IS NOT NULL AND pf <> po GROUP BY bookmaker_key"""
+
+BOOKMAKER_MARGIN_SQL = f"""WITH flat AS (SELECT * FROM {_flatten_sql(False)} UNION ALL SELECT * FROM {_flatten_sql(True)}),
+inst AS (
+  SELECT snapshot_id, event_id, bookmaker_key, market_key,
+    sum(1.0 / outcome_price) FILTER (WHERE outcome_price > 0) AS inv,
+    count(*) FILTER (WHERE outcome_price > 0) AS n, min(commence_time) AS t
+  FROM flat GROUP BY 1, 2, 3, 4
+)
+SELECT bookmaker_key, CAST(date_trunc('month', t) AS DATE) AS month, count(*) AS markets, avg(inv - 1) AS mean_overround
+FROM inst WHERE n >= 2 GROUP BY 1, 2"""

@@ -29,6 +29,16 @@ CASES = [
     ("missing_value_profile", sql.MISSING_VALUE_PROFILE_SQL, ["table_name", "column_name"], None),
     ("fold_means", sql.FOLD_MEANS_SQL, ["params"], None),
     ("rank_runs", sql.RANK_RUNS_SQL, ["rank"], None),
+    ("flatten_odds_current", sql.FLATTEN_ODDS_CURRENT_SQL,
+     ["snapshot_id", "event_id", "bookmaker_key", "market_key", "outcome_name", "outcome_price"], None),
+    ("flatten_odds_history", sql.FLATTEN_ODDS_HISTORY_SQL,
+     ["snapshot_id", "event_id", "bookmaker_key", "market_key", "outcome_name", "outcome_price"], None),
+    ("odds_dates", sql.ODDS_DATES_SQL, ["snapshot_date"], None),
+    ("bouts_missing_odds", sql.BOUTS_MISSING_ODDS_SQL, ["event_date"], None),
+    ("bout_odds", sql.BOUT_ODDS_SQL, ["bout_id", "fighter", "snapshot_id", "bookmaker_key", "outcome_name",
+                                      "outcome_price"], None),
+    ("favourite_win_rate", sql.FAVOURITE_WIN_RATE_SQL, ["bookmaker_key"], None),
+    ("bookmaker_margin", sql.BOOKMAKER_MARGIN_SQL, ["bookmaker_key", "month"], None),
 ]
 
 
