@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning, extended, matchups, odds_jobs, reports
+from ringside.plans import career, cleaning, extended, matchups, odds_jobs, page_jobs, reports
 from ringside.session import work_dir
-from ringside.sources import odds, tables
+from ringside.sources import odds, pages, tables
 
 
 def _bouts(spark: SparkSession, root: str) -> DataFrame:
@@ -350,3 +350,59 @@ def odds_current_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "odds_quotes")
     odds_jobs.ingest_current_quotes(spark, _snapshots_table(spark, root), out, out + "_rejects")
     return spark.read.schema(odds.QUOTES_SCHEMA).parquet(out)
+
+
+# -- pages --------------------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "crawl_pages")
+
+
+def extract_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links inside statistics table cells of stored listing pages."""
+    return pages.listing_links(_pages(spark, root))
+
+
+def extract_event_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Date and bout links of each stored event page."""
+    return pages.event_cards(_pages(spark, root))
+
+
+def extract_bout_results(spark: SparkSession, root: str) -> DataFrame:
+    """Header fields of each stored bout page (unusable pages are rejected)."""
+    return page_jobs.bout_results(pages.bout_pages(_pages(spark, root)))
+
+
+def extract_bout_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-side totals row of each stored bout page."""
+    return page_jobs.bout_totals(pages.bout_pages(_pages(spark, root)))
+
+
+def extract_strike_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Significant strikes by target and position per side, per bout page."""
+    return page_jobs.strike_breakdown(pages.bout_pages(_pages(spark, root)))
+
+
+def extract_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fighter profile pages in the fighters layout."""
+    return pages.profiles(_pages(spark, root))
+
+
+def unseen_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Links on listing and event pages not yet stored as bouts."""
+    return page_jobs.unseen_page_urls(_pages(spark, root), _bouts(spark, root))
+
+
+def ingest_bout_pages(spark: SparkSession, root: str) -> DataFrame:
+    """New bouts rows from stored pages, appended to a bouts table; returns the rows added."""
+    target = work_dir(spark, "ingested_bouts")
+    added = page_jobs.ingest_bout_pages(spark, _pages(spark, root), _bouts(spark, root), target, target + "_rejects")
+    return added.select("id", "event_url", "event_date", "fighter1", "fighter2", "winner", "win_method_type")
+
+
+def ingest_fighter_pages(spark: SparkSession, root: str) -> DataFrame:
+    """New fighters rows from stored profile pages; returns the rows added."""
+    target = work_dir(spark, "ingested_fighters")
+    return page_jobs.ingest_fighter_pages(spark, _pages(spark, root), _fighters(spark, root), target,
+                                          target + "_rejects")
