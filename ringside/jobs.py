@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning, extended, matchups, odds_jobs, page_jobs, reports
-from ringside.session import work_dir
+from ringside.plans import career, cleaning, extended, matchups, models, odds_jobs, page_jobs, reports
+from ringside.session import checkpoint_root, work_dir
 from ringside.sources import odds, pages, tables
 
 
@@ -406,3 +406,106 @@ def ingest_fighter_pages(spark: SparkSession, root: str) -> DataFrame:
     target = work_dir(spark, "ingested_fighters")
     return page_jobs.ingest_fighter_pages(spark, _pages(spark, root), _fighters(spark, root), target,
                                           target + "_rejects")
+
+
+# -- models ----------------------------------------------------------------------------------
+
+
+def _model_home(spark: SparkSession, root: str) -> str:
+    """Saved models for one table folder: trained once, loaded by later jobs."""
+    import hashlib
+
+    tag = hashlib.sha1(f"{root.rstrip('/')}|v{models.MODEL_VERSION}".encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/ringside/models/{tag}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _split(spark: SparkSession, root: str) -> DataFrame:
+    return models.split(_training_set(spark, root))
+
+
+def _saved_model(spark: SparkSession, root: str, kind: str, split_rows: DataFrame):
+    from pyspark.ml import PipelineModel
+
+    path = f"{_model_home(spark, root)}/{kind}"
+    if not _exists(spark, f"{path}/metadata"):
+        models.train(split_rows, kind, path)
+    return PipelineModel.load(path)
+
+
+def assemble_and_split(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible ~80/20 train/test split of the compact training set by bout."""
+    return _split(spark, root).select("bout_id", "is_test", "win")
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-feature mean and population deviation fitted on training rows only."""
+    from pyspark.sql import functions as F
+
+    return models.fit_scaling(_split(spark, root).filter(~F.col("is_test")))
+
+
+def train_boosted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the boosted-tree pipeline; report its accuracies and test AUC."""
+    rows = store(spark, _split(spark, root), "split_training_set")
+    path = work_dir(spark, "boosted_model")
+    model = models.train(rows, "boosted", path)
+    return models.training_report(spark, model, rows, "boosted")
+
+
+def train_network_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the network pipeline; report its accuracies and test AUC."""
+    rows = store(spark, _split(spark, root), "split_training_set")
+    path = work_dir(spark, "network_model")
+    model = models.train(rows, "network", path)
+    return models.training_report(spark, model, rows, "network")
+
+
+def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
+    """Score the test rows with both saved models."""
+    rows = store(spark, _split(spark, root), "split_training_set")
+    saved = {k: _saved_model(spark, root, k, rows) for k in ("boosted", "network")}
+    return models.evaluation_report(spark, saved, rows)
+
+
+def cross_validate_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold metrics of four network settings, appended to a metrics table; best refitted."""
+    training = store(spark, _training_set(spark, root), "cv_training_set")
+    home = _model_home(spark, root)
+    table = models.cross_validate(spark, training, best_path=f"{home}/network_cv_best")
+    table.write.mode("append").parquet(f"{home}/run_metrics")
+    return table
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per-iteration losses of the saved models."""
+    rows = store(spark, _split(spark, root), "split_training_set")
+    saved = {k: _saved_model(spark, root, k, rows) for k in ("boosted", "network")}
+    hist_path = f"{_model_home(spark, root)}/network_history"
+    histories = {}
+    if _exists(spark, hist_path):
+        # One value per optimizer iteration (at most maxIter + 1): a bounded collect.
+        hist = spark.read.parquet(hist_path).orderBy("iteration")
+        histories["network"] = [r["train_loss"] for r in hist.collect()]
+    return models.learning_curves(spark, saved, rows, histories)
+
+
+def feature_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Global mean-absolute Shapley summary of the boosted model; per-row table stored."""
+    rows = store(spark, _split(spark, root), "split_training_set")
+    model = _saved_model(spark, root, "boosted", rows)
+    per_row = store(spark, models.shapley_contributions(model, rows), "feature_contributions")
+    return models.attribution_summary(per_row)
+
+
+def score_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that fighter1 beats fighter2 per request, from the saved boosted model."""
+    rows = store(spark, _split(spark, root), "split_training_set")
+    model = _saved_model(spark, root, "boosted", rows)
+    scores = models.score_requests(model, matchup_diff(spark, root))
+    return store(spark, scores, "matchup_scores")
