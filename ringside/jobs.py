@@ -17,6 +17,18 @@ from ringside.session import checkpoint_root, work_dir
 from ringside.sources import odds, pages, tables
 
 
+def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new stored table under the checkpoint folder and read it back.
+
+    Cuts the lineage: later jobs read the written columns instead of
+    recomputing the windows, and a lost executor costs a re-read, not a
+    recompute of the whole career state.
+    """
+    path = work_dir(spark, name)
+    tables.overwrite_table(df, path, partition_by)
+    return spark.read.parquet(path)
+
+
 def _bouts(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "bouts")
 
@@ -34,7 +46,10 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, root: str) -> DataFrame:
-    return career.side_rows(_clean(spark, root))
+    """Bout sides, written once per job: every career pass reads them twice
+    (row level and day summaries), and re-reading a stored table is far
+    cheaper than recomputing the de-duplication twice."""
+    return store(spark, career.side_rows(_clean(spark, root)), "bout_sides")
 
 
 # -- typed and clean tables --------------------------------------------------
@@ -97,27 +112,8 @@ def pre_bout_record(spark: SparkSession, root: str) -> DataFrame:
     return career.pre_bout_record(_sides(spark, root))
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new stored table under the checkpoint folder and read it back.
-
-    Cuts the lineage: later jobs read the written columns instead of
-    recomputing the windows, and a lost executor costs a re-read, not a
-    recompute of the whole career state.
-    """
-    path = work_dir(spark, name)
-    tables.overwrite_table(df, path, partition_by)
-    return spark.read.parquet(path)
-
-
-def _with_year(df: DataFrame, date_col: str = "event_date") -> DataFrame:
-    from pyspark.sql import functions as F
-
-    return df.withColumn("event_year", F.year(date_col))
-
-
 def _stored_compact_state(spark: SparkSession, root: str) -> DataFrame:
-    state = career.compact_state(_sides(spark, root))
-    return store(spark, _with_year(state), "compact_state", ["event_year"]).drop("event_year")
+    return store(spark, career.compact_state(_sides(spark, root)), "compact_state")
 
 
 def compact_state(spark: SparkSession, root: str) -> DataFrame:
@@ -509,3 +505,42 @@ def score_matchups(spark: SparkSession, root: str) -> DataFrame:
     model = _saved_model(spark, root, "boosted", rows)
     scores = models.score_requests(model, matchup_diff(spark, root))
     return store(spark, scores, "matchup_scores")
+
+
+# -- extended layout ------------------------------------------------------------------------
+
+
+def _extended_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    sides = _sides(spark, root)
+    state = _stored_compact_state(spark, root)
+    ext = extended.extended_state(sides)
+    profile = _profile_with_record(spark, root, state)
+    stored = store(spark, matchups.extended_store(ext, profile), "extended_state")
+    labels = store(spark, matchups.mirrored_labels(sides), "mirrored_labels")
+    return stored, labels
+
+
+def extended_state_store(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the extended state (417 features + profile) and the mirrored labels."""
+    stored, _ = _extended_store(spark, root)
+    return stored
+
+
+def three_view_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mirrored training rows with every extended feature in three views."""
+    stored, labels = _extended_store(spark, root)
+    return matchups.three_view(labels, stored, extended.EXTENDED_FEATURES)
+
+
+def extended_training_set(spark: SparkSession, root: str, mens_only: bool = True, year: int | None = None) -> DataFrame:
+    """The 1,270-column extended training set from the stored state and labels."""
+    stored, labels = _extended_store(spark, root)
+    cohort = cleaning.mens_cohort(_bouts(spark, root)) if mens_only else None
+    return matchups.three_view(labels, stored, extended.EXTENDED_FEATURES, cohort=cohort, year=year)
+
+
+def matchup_three_view(spark: SparkSession, root: str) -> DataFrame:
+    """Extended three-view features for requested match-ups at each side's date."""
+    stored, _ = _extended_store(spark, root)
+    complete = stored.na.drop(how="any")
+    return matchups.matchup_three_view(_requests(spark, root), complete, extended.EXTENDED_FEATURES)

@@ -227,3 +227,71 @@ def matchup_diff(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
 def conform_features(rows: DataFrame, key: str = "request_id") -> DataFrame:
     """The key followed by exactly the training features, in training order."""
     return rows.select(key, *TRAINING_FEATURES)
+
+
+# ---------------------------------------------------------------------------
+# Extended layout: stored state, mirrored labels and three views.
+
+EXTENDED_PROFILE = ["height_cm", "reach", "date_of_birth", "wins_outside", "losses_outside"]
+
+
+def extended_store(ext_state: DataFrame, profile: DataFrame) -> DataFrame:
+    """The extended state with the five profile fields, joined by name (no age yet)."""
+    p = profile.select("fighter", *EXTENDED_PROFILE)
+    return ext_state.join(p, on="fighter", how="left")
+
+
+def three_view(labels: DataFrame, store: DataFrame, features: list[str], cohort: DataFrame | None = None,
+               year: int | None = None) -> DataFrame:
+    """Each feature as ``_fighter``, ``_opponent`` and ``_diff`` views per mirrored label row.
+
+    Age at the bout date is added to the stored features first.  Optionally
+    only rows whose fighter is in ``cohort``, and only bouts after 1 January
+    of ``year`` (filtered after the features, which use the full history).
+    """
+    lab = labels
+    st = store
+    if cohort is not None:
+        lab = lab.join(cohort, on="fighter", how="left_semi")
+        st = st.join(cohort, on="fighter", how="left_semi")
+    st = st.withColumn("age", age_years("date_of_birth", "event_date"))
+    cols = features + ["height_cm", "reach", "wins_outside", "losses_outside", "age"]
+    own = st.select("bout_id", "fighter", *[F.col(c).alias(f"{c}_fighter") for c in cols])
+    opp = st.select(F.col("bout_id").alias("__ob"), F.col("fighter").alias("__of"),
+                    *[F.col(c).alias(f"{c}_opponent") for c in cols])
+    j = lab.join(own, on=["bout_id", "fighter"], how="left")
+    j = j.join(opp, (j["bout_id"] == opp["__ob"]) & (j["opponent"] == opp["__of"]), "left").drop("__ob", "__of")
+    views = []
+    for c in cols:
+        views += [F.col(f"{c}_fighter"), F.col(f"{c}_opponent"), (F.col(f"{c}_fighter") - F.col(f"{c}_opponent")).alias(f"{c}_diff")]
+    out = j.select("bout_id", "event_date", "fighter", "opponent", "win", *views)
+    if year is not None:
+        out = after_year(out, year)
+    return out.na.drop(how="any")
+
+
+def matchup_three_view(requests: DataFrame, store: DataFrame, features: list[str]) -> DataFrame:
+    """Extended features for requested match-ups, each side at its own date, in three views."""
+    snaps = store.withColumnRenamed("event_date", "date")
+    payload = features + ["height_cm", "reach", "wins_outside", "losses_outside", "date_of_birth"]
+    found = state_as_of(requests, snaps, payload)
+    cols = features + ["height_cm", "reach", "wins_outside", "losses_outside"]
+    per_side = found.select(
+        "request_id", "side", "fighter", "as_of", "reason",
+        F.struct(*[F.col(f"__found.{c}").alias(c) for c in cols],
+                 age_years(F.col("__found.date_of_birth"), F.col("as_of")).alias("age")).alias("v"),
+    )
+    paired = per_side.groupBy("request_id").agg(
+        F.max(F.when(F.col("side") == 1, F.struct("fighter", "as_of", "reason", "v"))).alias("s1"),
+        F.max(F.when(F.col("side") == 2, F.struct("fighter", "as_of", "reason", "v"))).alias("s2"),
+    )
+    views = []
+    for c in cols + ["age"]:
+        views += [F.col(f"s1.v.{c}").alias(f"{c}_fighter"), F.col(f"s2.v.{c}").alias(f"{c}_opponent"),
+                  (F.col(f"s1.v.{c}") - F.col(f"s2.v.{c}")).alias(f"{c}_diff")]
+    reason = F.concat_ws("; ", F.when(F.col("s1.reason").isNotNull(), F.concat(F.lit("fighter1: "), F.col("s1.reason"))),
+                         F.when(F.col("s2.reason").isNotNull(), F.concat(F.lit("fighter2: "), F.col("s2.reason"))))
+    return paired.select(
+        "request_id", F.col("s1.as_of").alias("event_date"), F.col("s1.fighter").alias("fighter"),
+        F.col("s2.fighter").alias("opponent"), *views, F.when(reason != "", reason).alias("reason"),
+    )
