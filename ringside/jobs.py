@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.plans import career, cleaning, extended, matchups, models, odds_jobs, page_jobs, reports
+from ringside import schemas
+from ringside.plans import career, cleaning, extended, matchups, models, odds_jobs, page_jobs, reports, round_trip
 from ringside.session import checkpoint_root, work_dir
 from ringside.sources import odds, pages, tables
+from ringside.streaming import odds_stream, page_stream
 
 
 def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -544,3 +546,46 @@ def matchup_three_view(spark: SparkSession, root: str) -> DataFrame:
     stored, _ = _extended_store(spark, root)
     complete = stored.na.drop(how="any")
     return matchups.matchup_three_view(_requests(spark, root), complete, extended.EXTENDED_FEATURES)
+
+
+# -- exchange files and streams ---------------------------------------------------------------
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export bouts and fighters to header CSV, seed them back, and count per-column losses."""
+    home = work_dir(spark, "csv_round_trip")
+    parts = []
+    for name in ("bouts", "fighters"):
+        df = tables.read_table(spark, root, name)
+        parts.append(round_trip.round_trip_table(spark, name, df, schemas.TABLES[name], f"{home}/csv/{name}",
+                                                 f"{home}/seeded/{name}"))
+    out = parts[0].unionByName(parts[1])
+    return store(spark, out, "csv_round_trip_report")
+
+
+def _stream_labels(spark: SparkSession, root: str):
+    labels = store(spark, mirrored_labels(spark, root), "stream_labels")
+    return lambda: labels
+
+
+def stream_odds_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Odds ingest as a stream over the stored snapshots, run, stopped and restarted; returns the quotes.
+
+    The second start resumes from the checkpoint and must add nothing.
+    """
+    paths = odds_stream.OddsStreamPaths(work_dir(spark, "odds_stream"))
+    labels = _stream_labels(spark, root)
+    for _ in range(2):
+        query = odds_stream.start_odds_stream(spark, root, labels, paths, file_glob="odds_snapshots.parquet")
+        query.awaitTermination()
+    return odds_stream.stored_quotes(spark, paths)
+
+
+def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Page ingest as a stream over the stored crawl pages, run, stopped and restarted; returns added bouts."""
+    paths = page_stream.PageStreamPaths(work_dir(spark, "page_stream"))
+    for _ in range(2):
+        query = page_stream.start_page_stream(spark, root, _bouts(spark, root), _fighters(spark, root), paths,
+                                              file_glob="crawl_pages.parquet")
+        query.awaitTermination()
+    return page_stream.added_bouts(spark, paths).select("id", "event_url", "event_date", "fighter1", "fighter2")
