@@ -27,10 +27,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNBOUNDED = Window.unboundedPreceding
+# Frame of the rows before the current one.
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass
@@ -56,21 +57,31 @@ class PriorSpec:
     depth: int = 1
 
 
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def prior_state(
     df: DataFrame,
     key: str,
     bucket: str,
-    order: list[str | Column],
+    order: list[str],
     spec: PriorSpec,
     position_col: str = "_pos",
     prev_bucket_col: str = "_prev_bucket",
 ) -> DataFrame:
     """Add the state of each row's earlier rows (same ``key``) to ``df``.
 
-    Rows are ordered by ``bucket`` then ``order`` (names or sort columns such
-    as ``asc_nulls_last``); ``order`` must make that order total within a key.  Besides the outputs named in ``spec`` the
-    result carries ``position_col`` (1-based position of the row within its
-    key) and ``prev_bucket_col`` (bucket of the latest earlier row).
+    Rows are ordered by ``bucket`` then ``order``, SQL sort items such as
+    ``"opponent ASC NULLS LAST"``; ``order`` must make that order total within
+    a key.  Besides the outputs named in ``spec`` the result carries
+    ``position_col`` (1-based position of the row within its key) and
+    ``prev_bucket_col`` (bucket of the latest earlier row).
+
+    The window and aggregate expressions are handed to Spark as SQL text in a
+    few bulk calls: a wide spec has hundreds of them, and building each as a
+    separate Column costs several round trips to the JVM.
     """
     depth = max(1, spec.depth)
     cols = df.columns
@@ -92,70 +103,52 @@ def prior_state(
             values[f"__{kind}_{name}"] = expr
     base = df.select(*[F.col(c) for c in cols], *[e.alias(n) for n, e in values.items()])
 
-    in_bucket = Window.partitionBy(key, bucket).orderBy(*order)
-    before_in_bucket = in_bucket.rowsBetween(_UNBOUNDED, -1)
-    whole_bucket = Window.partitionBy(key, bucket)
-
-    row_level = [F.row_number().over(in_bucket).alias("__r"), F.count(F.lit(1)).over(whole_bucket).alias("__m")]
-    for name in spec.sums:
-        row_level.append(F.sum(f"__s_{name}").over(before_in_bucket).alias(f"__ws_{name}"))
-    for name in spec.counts:
-        row_level.append(F.count(f"__c_{name}").over(before_in_bucket).alias(f"__wc_{name}"))
-    for name in spec.maxes:
-        row_level.append(F.max(f"__x_{name}").over(before_in_bucket).alias(f"__wx_{name}"))
-    for name in spec.mins:
-        row_level.append(F.min(f"__n_{name}").over(before_in_bucket).alias(f"__wn_{name}"))
-    for name in spec.lasts:
-        for i in range(1, depth + 1):
-            row_level.append(F.lag(f"__l_{name}", i).over(in_bucket).alias(f"__wl{i}_{name}"))
-    rows = base.select("*", *row_level)
-    for name in spec.positions:
-        rows = rows.withColumn(f"__wr_{name}", F.when(F.col(f"__p_{name}"), F.col("__r")))
+    k, b = _q(key), _q(bucket)
+    in_bucket = f"OVER (PARTITION BY {k}, {b} ORDER BY {', '.join(order)})"
+    before_in_bucket = f"OVER (PARTITION BY {k}, {b} ORDER BY {', '.join(order)} {_EARLIER})"
+    row_level = [f"row_number() {in_bucket} AS __r", f"count(1) OVER (PARTITION BY {k}, {b}) AS __m"]
+    row_level += [f"sum(__s_{n}) {before_in_bucket} AS __ws_{n}" for n in spec.sums]
+    row_level += [f"count(__c_{n}) {before_in_bucket} AS __wc_{n}" for n in spec.counts]
+    row_level += [f"max(__x_{n}) {before_in_bucket} AS __wx_{n}" for n in spec.maxes]
+    row_level += [f"min(__n_{n}) {before_in_bucket} AS __wn_{n}" for n in spec.mins]
+    row_level += [
+        f"lag(__l_{n}, {i}) {in_bucket} AS __wl{i}_{n}" for n in spec.lasts for i in range(1, depth + 1)
+    ]
+    rows = base.selectExpr("*", *row_level)
     if spec.positions:
-        rows = rows.select(
-            "*",
-            *[F.max(f"__wr_{name}").over(before_in_bucket).alias(f"__wp_{name}") for name in spec.positions],
-        )
+        rows = rows.selectExpr("*", *[f"CASE WHEN __p_{n} THEN __r END AS __wr_{n}" for n in spec.positions])
+        rows = rows.selectExpr("*", *[f"max(__wr_{n}) {before_in_bucket} AS __wp_{n}" for n in spec.positions])
 
     # One summary row per (key, bucket).
-    tail_fields = [F.col(f"__l_{name}").alias(name) for name in spec.lasts]
-    aggs = [F.count(F.lit(1)).alias("__cnt")]
-    aggs += [F.sum(f"__s_{n}").alias(f"__bs_{n}") for n in spec.sums]
-    aggs += [F.count(f"__c_{n}").alias(f"__bc_{n}") for n in spec.counts]
-    aggs += [F.max(f"__x_{n}").alias(f"__bx_{n}") for n in spec.maxes]
-    aggs += [F.min(f"__n_{n}").alias(f"__bn_{n}") for n in spec.mins]
-    aggs += [F.max(f"__wr_{n}").alias(f"__bp_{n}") for n in spec.positions]
+    aggs = ["count(1) AS __cnt"]
+    aggs += [f"sum(__s_{n}) AS __bs_{n}" for n in spec.sums]
+    aggs += [f"count(__c_{n}) AS __bc_{n}" for n in spec.counts]
+    aggs += [f"max(__x_{n}) AS __bx_{n}" for n in spec.maxes]
+    aggs += [f"min(__n_{n}) AS __bn_{n}" for n in spec.mins]
+    aggs += [f"max(__wr_{n}) AS __bp_{n}" for n in spec.positions]
     if spec.lasts:
-        for i in range(depth):
-            aggs.append(F.max(F.when(F.col("__r") == F.col("__m") - i, F.struct(*tail_fields))).alias(f"__t{i}"))
-    buckets = rows.groupBy(key, bucket).agg(*aggs)
+        fields = ", ".join(f"'{n}', __l_{n}" for n in spec.lasts)
+        aggs += [f"max(CASE WHEN __r = __m - {i} THEN named_struct({fields}) END) AS __t{i}" for i in range(depth)]
+    buckets = rows.groupBy(key, bucket).agg(*[F.expr(a) for a in aggs])
     if spec.lasts:
-        latest_first = F.array(*[F.col(f"__t{i}") for i in range(depth)])
-        buckets = buckets.withColumn("__tail", F.slice(latest_first, 1, F.least(F.col("__cnt"), F.lit(depth))))
-
-    by_bucket = Window.partitionBy(key).orderBy(bucket)
-    before_bucket = by_bucket.rowsBetween(_UNBOUNDED, -1)
-    prefix = [
-        F.coalesce(F.sum("__cnt").over(before_bucket), F.lit(0)).alias("__off"),
-        F.lag(bucket, 1).over(by_bucket).alias("__pb"),
-    ]
-    prefix += [F.sum(f"__bs_{n}").over(before_bucket).alias(f"__ps_{n}") for n in spec.sums]
-    prefix += [F.sum(f"__bc_{n}").over(before_bucket).alias(f"__pc_{n}") for n in spec.counts]
-    prefix += [F.max(f"__bx_{n}").over(before_bucket).alias(f"__px_{n}") for n in spec.maxes]
-    prefix += [F.min(f"__bn_{n}").over(before_bucket).alias(f"__pn_{n}") for n in spec.mins]
+        latest_first = ", ".join(f"__t{i}" for i in range(depth))
+        buckets = buckets.selectExpr("*", f"slice(array({latest_first}), 1, least(__cnt, {depth})) AS __tail")
+
+    by_bucket = f"OVER (PARTITION BY {k} ORDER BY {b})"
+    before_bucket = f"OVER (PARTITION BY {k} ORDER BY {b} {_EARLIER})"
+    prefix = [f"coalesce(sum(__cnt) {before_bucket}, 0) AS __off", f"lag({b}, 1) {by_bucket} AS __pb"]
+    prefix += [f"sum(__bs_{n}) {before_bucket} AS __ps_{n}" for n in spec.sums]
+    prefix += [f"sum(__bc_{n}) {before_bucket} AS __pc_{n}" for n in spec.counts]
+    prefix += [f"max(__bx_{n}) {before_bucket} AS __px_{n}" for n in spec.maxes]
+    prefix += [f"min(__bn_{n}) {before_bucket} AS __pn_{n}" for n in spec.mins]
     if spec.lasts:
-        empty = F.slice(F.col("__tail"), 1, 0)
-        earlier = [F.coalesce(F.lag("__tail", j).over(by_bucket), empty) for j in range(1, depth + 1)]
-        prefix.append(F.slice(F.concat(*earlier), 1, depth).alias("__ptail"))
-    keep = [key, bucket] + [f"__bp_{n}" for n in spec.positions]
-    bucket_prefix = buckets.select(*keep, *prefix)
+        earlier = ", ".join(f"coalesce(lag(__tail, {j}) {by_bucket}, slice(__tail, 1, 0))" for j in range(1, depth + 1))
+        prefix.append(f"slice(concat({earlier}), 1, {depth}) AS __ptail")
+    keep = [k, b] + [f"__bp_{n}" for n in spec.positions]
+    bucket_prefix = buckets.selectExpr(*keep, *prefix)
     if spec.positions:
-        bucket_prefix = bucket_prefix.select(
-            "*",
-            *[
-                F.max(F.col("__off") + F.col(f"__bp_{n}")).over(before_bucket).alias(f"__pp_{n}")
-                for n in spec.positions
-            ],
+        bucket_prefix = bucket_prefix.selectExpr(
+            "*", *[f"max(__off + __bp_{n}) {before_bucket} AS __pp_{n}" for n in spec.positions]
         )
 
     # Null-safe keys: rows with a NULL entity or bucket still get their state.
@@ -163,23 +156,17 @@ def prior_state(
     cond = rows[key].eqNullSafe(bucket_prefix["__key"]) & rows[bucket].eqNullSafe(bucket_prefix["__bucket"])
     joined = rows.join(bucket_prefix, on=cond, how="inner")
 
-    out = [F.col(c) for c in cols]
-    r = F.col("__r")
-    out.append((F.col("__off") + r).alias(position_col))
-    out.append(F.when(r > 1, F.col(bucket)).otherwise(F.col("__pb")).alias(prev_bucket_col))
-    for n in spec.sums:
-        total = F.coalesce(F.col(f"__ps_{n}"), F.lit(0)) + F.coalesce(F.col(f"__ws_{n}"), F.lit(0))
-        out.append(total.alias(n))
-    for n in spec.counts:
-        out.append((F.coalesce(F.col(f"__pc_{n}"), F.lit(0)) + F.col(f"__wc_{n}")).alias(n))
-    for n in spec.maxes:
-        out.append(F.greatest(F.col(f"__px_{n}"), F.col(f"__wx_{n}")).alias(n))
-    for n in spec.mins:
-        out.append(F.least(F.col(f"__pn_{n}"), F.col(f"__wn_{n}")).alias(n))
-    for n in spec.positions:
-        out.append(F.greatest(F.col(f"__pp_{n}"), F.col("__off") + F.col(f"__wp_{n}")).alias(n))
-    for n in spec.lasts:
-        for i in range(1, depth + 1):
-            from_tail = F.get(F.col("__ptail"), F.lit(i) - r).getField(n)
-            out.append(F.when(r > i, F.col(f"__wl{i}_{n}")).otherwise(from_tail).alias(f"{n}_lag{i}"))
-    return joined.select(*out)
+    out = [_q(c) for c in cols]
+    out.append(f"__off + __r AS {_q(position_col)}")
+    out.append(f"CASE WHEN __r > 1 THEN {b} ELSE __pb END AS {_q(prev_bucket_col)}")
+    out += [f"coalesce(__ps_{n}, 0) + coalesce(__ws_{n}, 0) AS {_q(n)}" for n in spec.sums]
+    out += [f"coalesce(__pc_{n}, 0) + __wc_{n} AS {_q(n)}" for n in spec.counts]
+    out += [f"greatest(__px_{n}, __wx_{n}) AS {_q(n)}" for n in spec.maxes]
+    out += [f"least(__pn_{n}, __wn_{n}) AS {_q(n)}" for n in spec.mins]
+    out += [f"greatest(__pp_{n}, __off + __wp_{n}) AS {_q(n)}" for n in spec.positions]
+    out += [
+        f"CASE WHEN __r > {i} THEN __wl{i}_{n} ELSE get(__ptail, {i} - __r).{_q(n)} END AS {_q(f'{n}_lag{i}')}"
+        for n in spec.lasts
+        for i in range(1, depth + 1)
+    ]
+    return joined.selectExpr(*out)

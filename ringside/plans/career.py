@@ -24,9 +24,9 @@ from ringside.schemas import OWN_STATS, RECEIVED_STATS, STATS
 KEYS = ["bout_id", "fighter"]
 
 
-def order() -> list[Column]:
+def order() -> list[str]:
     """Tie-break within a day: opponent name (missing names last), then bout id."""
-    return [F.col("opponent").asc_nulls_last(), F.col("bout_id").asc()]
+    return ["opponent ASC NULLS LAST", "bout_id ASC"]
 
 IDENTITY = ["bout_id", "fighter", "event_date", "opponent"]
 

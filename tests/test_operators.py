@@ -71,7 +71,7 @@ def test_prior_state_matches_brute_force(spark):
         positions={"last_flag": F.col("flag")},
         depth=3,
     )
-    got = prior_state(df, "k", "d", [F.col("tie"), F.col("id")], spec).collect()
+    got = prior_state(df, "k", "d", ["tie", "id"], spec).collect()
     want = _naive(rows, 3)
     assert len(got) == len(rows)
     for r in got:
