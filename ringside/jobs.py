@@ -268,6 +268,11 @@ def fighter_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.fighter_career_summary(_sides(spark, root))
 
 
+def streak_breakers(spark: SparkSession, root: str, min_streak: int = 3) -> DataFrame:
+    """Bouts that ended a win streak of at least ``min_streak``, with both pre-bout records."""
+    return reports.streak_breakers(_sides(spark, root), min_streak)
+
+
 def method_mix_by_class_year(spark: SparkSession, root: str) -> DataFrame:
     """Share of bouts by method class per weight class and year."""
     return reports.method_mix_by_class_year(_clean(spark, root))
@@ -329,6 +334,11 @@ def favourite_win_rate(spark: SparkSession, root: str) -> DataFrame:
     return odds_jobs.favourite_win_rate(bout_odds(spark, root))
 
 
+def upset_rate_by_price_band(spark: SparkSession, root: str) -> DataFrame:
+    """How often the underdog won, by implied-probability band and year."""
+    return odds_jobs.upset_rate_by_price_band(bout_odds(spark, root))
+
+
 def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
     """Mean bookmaker overround per bookmaker and month."""
     return odds_jobs.bookmaker_margin(_snapshots_table(spark, root))

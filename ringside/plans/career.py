@@ -200,8 +200,11 @@ def compact_state(sides: DataFrame) -> DataFrame:
     return state.select(*IDENTITY, *[features[f].alias(f) for f in COMPACT_FEATURES])
 
 
-def pre_bout_record(sides: DataFrame) -> DataFrame:
-    """Record, streaks, career time, strike rate and layoff going into each bout."""
+def pre_bout_record(sides: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Record, streaks, career time, strike rate and layoff going into each bout.
+
+    ``keep`` names further input columns to carry next to the identity columns.
+    """
     spec = PriorSpec(
         sums={
             "wins": _int("win"),
@@ -217,6 +220,7 @@ def pre_bout_record(sides: DataFrame) -> DataFrame:
     streaks = _streaks()
     return state.select(
         *IDENTITY,
+        *(keep or []),
         "wins",
         "losses",
         streaks["win_streak"].alias("win_streak"),

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ringside.functions import is_missing_text, safe_ratio
 from ringside.operators.prior import PriorSpec, prior_state
+from ringside.plans import career
 from ringside.plans.career import order, with_outcomes
 
 
@@ -151,3 +152,38 @@ def rank_runs(metrics: DataFrame, k: int = 5) -> DataFrame:
     top = per_run.orderBy(F.desc("mean_auc"), F.asc("run_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("mean_auc"), F.asc("run_id"))).cast("int")
     return top.select(rank.alias("rank"), "run_id", "params", "mean_auc").withColumn("best", F.col("rank") == 1)
+
+
+def streak_breakers(sides: DataFrame, min_streak: int = 3) -> DataFrame:
+    """Bouts that ended a win streak of at least ``min_streak``, with both pre-bout records.
+
+    A streak ends when its holder loses (a NULL result is not a loss).  The
+    breaker's record is taken before the same bout; a debuting breaker has
+    0 wins and 0 losses.  Bouts against oneself are left out.  Both records
+    come from one pass of the pre-bout record, joined to itself on
+    ``(bout_id, fighter)``, a key of at most two rows, so no hot key forms.
+    """
+    record = career.pre_bout_record(sides, keep=["win"])
+    holders = record.filter(
+        (F.col("win_streak") >= min_streak) & (F.col("win") == F.lit(False)) & (F.col("fighter") != F.col("opponent"))
+    )
+    breakers = record.filter(F.col("fighter") != F.col("opponent")).select(
+        F.col("bout_id").alias("__b"),
+        F.col("fighter").alias("__o"),
+        F.col("wins").alias("__ow"),
+        F.col("losses").alias("__ol"),
+    )
+    joined = holders.join(
+        breakers, on=(holders["bout_id"] == breakers["__b"]) & (holders["opponent"] == breakers["__o"]), how="left"
+    )
+    return joined.select(
+        "bout_id",
+        "event_date",
+        "fighter",
+        F.col("win_streak").alias("streak"),
+        "wins",
+        "losses",
+        "opponent",
+        F.coalesce("__ow", F.lit(0)).cast("long").alias("opponent_wins"),
+        F.coalesce("__ol", F.lit(0)).cast("long").alias("opponent_losses"),
+    )

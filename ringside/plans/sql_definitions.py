@@ -509,3 +509,37 @@ inst AS (
 )
 SELECT bookmaker_key, CAST(date_trunc('month', t) AS DATE) AS month, count(*) AS markets, avg(inv - 1) AS mean_overround
 FROM inst WHERE n >= 2 GROUP BY 1, 2"""
+
+# Bouts that ended a win streak of three or more, with both pre-bout records.
+STREAK_BREAKERS_SQL = f"""WITH {SIDES_CTE},
+{_RANKED},
+rec AS (
+  SELECT bout_id, fighter, event_date, opponent, win, pos,
+    coalesce(sum(CAST(win AS INTEGER)) {_PRIOR}, 0) AS wins,
+    coalesce(sum(CAST(NOT win AS INTEGER)) {_PRIOR}, 0) AS losses,
+    pos - 1 - last_loss AS win_streak
+  FROM marked
+)
+SELECT h.bout_id, h.event_date, h.fighter, h.win_streak AS streak, h.wins, h.losses, h.opponent,
+  CAST(coalesce(o.wins, 0) AS BIGINT) AS opponent_wins, CAST(coalesce(o.losses, 0) AS BIGINT) AS opponent_losses
+FROM rec h LEFT JOIN rec o
+  ON o.bout_id = h.bout_id AND o.fighter = h.opponent AND o.pos > 1 AND o.fighter <> o.opponent
+WHERE h.pos > 1 AND h.win_streak >= 3 AND h.win = false AND h.fighter <> h.opponent"""
+
+# Underdog win rate per year and 10-point implied-probability band.
+UPSET_RATE_BY_PRICE_BAND_SQL = f"""WITH {SIDES_CTE},
+{_BOUT_ODDS_BODY},
+grp AS (
+  SELECT bout_id, bookmaker_key, snapshot_id, any_value(win) AS win, any_value(event_date) AS event_date,
+    min(outcome_price) FILTER (WHERE outcome_name = fighter) AS pf,
+    min(outcome_price) FILTER (WHERE outcome_name <> fighter AND outcome_name = opponent) AS po
+  FROM complete GROUP BY 1, 2, 3
+),
+banded AS (
+  SELECT year(event_date) AS year, CAST(floor(100.0 / greatest(pf, po) / 10) * 10 AS INTEGER) AS band_low_pct,
+    CASE WHEN pf > po THEN win ELSE NOT win END AS upset
+  FROM grp WHERE pf IS NOT NULL AND po IS NOT NULL AND pf <> po
+)
+SELECT year, band_low_pct, band_low_pct + 10 AS band_high_pct, count(*) AS priced,
+  count(*) FILTER (WHERE upset) AS upsets, count(*) FILTER (WHERE upset) / count(*) AS upset_rate
+FROM banded GROUP BY 1, 2"""

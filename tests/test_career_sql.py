@@ -39,6 +39,8 @@ CASES = [
                                       "outcome_price"], None),
     ("favourite_win_rate", sql.FAVOURITE_WIN_RATE_SQL, ["bookmaker_key"], None),
     ("bookmaker_margin", sql.BOOKMAKER_MARGIN_SQL, ["bookmaker_key", "month"], None),
+    ("streak_breakers", sql.STREAK_BREAKERS_SQL, ["bout_id", "fighter"], None),
+    ("upset_rate_by_price_band", sql.UPSET_RATE_BY_PRICE_BAND_SQL, ["year", "band_low_pct"], None),
 ]
 
 
