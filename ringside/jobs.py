@@ -481,6 +481,15 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     return models.evaluation_report(spark, saved, rows)
 
 
+def model_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out calibration of the saved boosted model: predicted bands against observed win rates."""
+    from pyspark.sql import functions as F
+
+    rows = store(spark, _split(spark, root), "split_training_set")
+    model = _saved_model(spark, root, "boosted", rows)
+    return models.calibration(model, rows.filter(F.col("is_test")))
+
+
 def cross_validate_networks(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold metrics of four network settings, appended to a metrics table; best refitted."""
     training = store(spark, _training_set(spark, root), "cv_training_set")

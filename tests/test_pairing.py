@@ -89,6 +89,16 @@ def test_models_beat_chance_on_held_out_rows(spark, small_dir):
         assert r["test_accuracy"] > 0.6 and r["roc_auc"] > 0.65
 
 
+def test_calibration_bands_cover_held_out_rows(spark, small_dir):
+    split = jobs.assemble_and_split(spark, small_dir).toPandas()
+    held_out = split[split.is_test]
+    bands = jobs.model_calibration(spark, small_dir).toPandas()
+    assert bands.band.is_unique and bands.rows.sum() == len(held_out)
+    assert ((bands.mean_predicted >= bands.band_low - 1e-12) & (bands.mean_predicted <= bands.band_high + 1e-12)).all()
+    observed = (bands.observed_win_rate * bands.rows).sum() / bands.rows.sum()
+    assert math.isclose(observed, held_out.win.mean(), rel_tol=1e-9)
+
+
 def test_scaling_fitted_on_training_rows_only(spark, small_dir):
     split = jobs.assemble_and_split(spark, small_dir).toPandas()
     train = jobs.compact_training_set(spark, small_dir).toPandas()
