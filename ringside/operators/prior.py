@@ -25,11 +25,14 @@ row never depends on that row or on later rows.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Output names become parts of SQL text, so they must be plain identifiers.
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 # Frame of the rows before the current one.
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -90,6 +93,9 @@ def prior_state(
     clash = outputs & set(cols)
     if clash:
         raise ValueError(f"prior_state outputs clash with input columns: {sorted(clash)}")
+    odd = sorted(n for n in outputs if not _IDENTIFIER.fullmatch(n))
+    if odd:
+        raise ValueError(f"prior_state output names must be plain identifiers: {odd}")
     values: dict[str, Column] = {}
     for kind, exprs in (
         ("s", spec.sums),

@@ -111,3 +111,12 @@ def test_asof_latest_matches_brute_force(spark):
         best = max(earlier, key=lambda s: (s[1], s[2]))[3] if earlier else None
         known = any(s[0] == key for s in snaps)
         assert got[rid] == (best, known), (rid, key, day, got[rid], best)
+
+
+def test_prior_state_rejects_names_that_are_not_identifiers(spark):
+    df = spark.createDataFrame([(1, "a", dt.date(2020, 1, 1), 1.0)], "id int, k string, d date, v double")
+    try:
+        prior_state(df, "k", "d", ["id"], PriorSpec(sums={"total v": F.col("v")}))
+    except ValueError:
+        return
+    raise AssertionError("odd name not reported")
