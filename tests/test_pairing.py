@@ -99,6 +99,20 @@ def test_calibration_bands_cover_held_out_rows(spark, small_dir):
     assert math.isclose(observed, held_out.win.mean(), rel_tol=1e-9)
 
 
+def test_scoring_rows_and_probabilities(spark, small_dir):
+    requests = spark.read.parquet(f"{small_dir}/matchup_requests.parquet").count()
+    conformed = jobs.conform_features(spark, small_dir)
+    assert conformed.columns == ["request_id", *TRAINING_FEATURES]
+    assert conformed.count() == requests
+    scores = jobs.score_matchups(spark, small_dir).toPandas()
+    assert len(scores) == requests and scores.request_id.is_unique
+    priced = scores[scores.win_prob.notna()]
+    assert len(priced) > 0 and priced.reason.isna().all()
+    assert ((priced.win_prob >= 0) & (priced.win_prob <= 1)).all()
+    assert np.allclose(priced.win_prob + priced.loss_prob, 1.0)
+    assert scores[scores.win_prob.isna()].reason.notna().all()
+
+
 def test_scaling_fitted_on_training_rows_only(spark, small_dir):
     split = jobs.assemble_and_split(spark, small_dir).toPandas()
     train = jobs.compact_training_set(spark, small_dir).toPandas()
