@@ -10,6 +10,8 @@ result read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside import schemas
@@ -31,6 +33,12 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
     return spark.read.parquet(path)
 
 
+def _lasting_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the appended table ``name`` of one folder of tables stays from run to run."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/ringside/lasting/{tag}/{name}"
+
+
 def _bouts(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "bouts")
 
@@ -58,13 +66,13 @@ def _sides(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_bouts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bouts in declared types, one row per stored row."""
-    return tables.typed_bouts(_bouts(spark, root))
+    """Raw bouts in declared types, one row per stored row; written as a table and read back."""
+    return store(spark, tables.typed_bouts(_bouts(spark, root)), "typed_bouts")
 
 
 def apply_name_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Bouts with namesakes renamed by (name, weight class) on both sides and the winner."""
-    df = cleaning.apply_name_aliases(typed_bouts(spark, root), _aliases(spark, root))
+    df = cleaning.apply_name_aliases(tables.typed_bouts(_bouts(spark, root)), _aliases(spark, root))
     return df.select("bout_id", "weight_class", "fighter1", "fighter2", "winner")
 
 
@@ -346,7 +354,7 @@ def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
 
 def odds_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Backfill bout odds for backlog dates into a stored table; returns the table."""
-    out = work_dir(spark, "bout_odds")
+    out = _lasting_path(spark, root, "bout_odds")
     odds_jobs.backfill_bout_odds(
         spark, mirrored_labels(spark, root), _snapshots_table(spark, root), out, out + "_rejects"
     )
@@ -355,7 +363,7 @@ def odds_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def odds_current_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append current-odds quotes to a stored quotes table; returns the table."""
-    out = work_dir(spark, "odds_quotes")
+    out = _lasting_path(spark, root, "odds_quotes")
     odds_jobs.ingest_current_quotes(spark, _snapshots_table(spark, root), out, out + "_rejects")
     return spark.read.schema(odds.QUOTES_SCHEMA).parquet(out)
 
@@ -378,8 +386,10 @@ def extract_event_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_bout_results(spark: SparkSession, root: str) -> DataFrame:
-    """Header fields of each stored bout page (unusable pages are rejected)."""
-    return page_jobs.bout_results(pages.bout_pages(_pages(spark, root)))
+    """Header fields of each stored bout page; unusable pages go to a table of rejects."""
+    parsed = store(spark, pages.bout_pages(_pages(spark, root)), "parsed_bout_pages")
+    store(spark, page_jobs.bout_rejects(parsed), "bout_rejects")
+    return page_jobs.bout_results(parsed)
 
 
 def extract_bout_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -403,17 +413,18 @@ def unseen_page_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_bout_pages(spark: SparkSession, root: str) -> DataFrame:
-    """New bouts rows from stored pages, appended to a bouts table; returns the rows added."""
-    target = work_dir(spark, "ingested_bouts")
-    added = page_jobs.ingest_bout_pages(spark, _pages(spark, root), _bouts(spark, root), target, target + "_rejects")
-    return added.select("id", "event_url", "event_date", "fighter1", "fighter2", "winner", "win_method_type")
+    """New bouts rows from stored pages, appended to a lasting table; returns that table."""
+    target = _lasting_path(spark, root, "ingested_bouts")
+    page_jobs.ingest_bout_pages(spark, _pages(spark, root), _bouts(spark, root), target, target + "_rejects")
+    return spark.read.schema(schemas.BOUTS).parquet(target).select("id", "event_url", "event_date", "fighter1", "fighter2", "winner", "win_method_type")
 
 
 def ingest_fighter_pages(spark: SparkSession, root: str) -> DataFrame:
-    """New fighters rows from stored profile pages; returns the rows added."""
-    target = work_dir(spark, "ingested_fighters")
-    return page_jobs.ingest_fighter_pages(spark, _pages(spark, root), _fighters(spark, root), target,
-                                          target + "_rejects")
+    """New fighters rows from stored profile pages, appended to a lasting table; returns that table."""
+    target = _lasting_path(spark, root, "ingested_fighters")
+    added = page_jobs.ingest_fighter_pages(spark, _pages(spark, root), _fighters(spark, root), target,
+                                           target + "_rejects")
+    return spark.read.schema(added.schema).parquet(target)
 
 
 # -- models ----------------------------------------------------------------------------------
@@ -421,8 +432,6 @@ def ingest_fighter_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_home(spark: SparkSession, root: str) -> str:
     """Saved models for one table folder: trained once, loaded by later jobs."""
-    import hashlib
-
     tag = hashlib.sha1(f"{root.rstrip('/')}|v{models.MODEL_VERSION}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/ringside/models/{tag}"
 
@@ -556,7 +565,9 @@ def three_view_features(spark: SparkSession, root: str) -> DataFrame:
 def extended_training_set(spark: SparkSession, root: str, mens_only: bool = True, year: int | None = None) -> DataFrame:
     """The 1,270-column extended training set from the stored state and labels."""
     stored, labels = _extended_store(spark, root)
-    cohort = cleaning.mens_cohort(_bouts(spark, root)) if mens_only else None
+    # The state knows fighters by their final names, so the cohort must too.
+    renamed = cleaning.apply_name_aliases(_bouts(spark, root), _aliases(spark, root))
+    cohort = cleaning.renamed_mens_cohort(renamed) if mens_only else None
     return matchups.three_view(labels, stored, extended.EXTENDED_FEATURES, cohort=cohort, year=year)
 
 
@@ -587,6 +598,14 @@ def _stream_labels(spark: SparkSession, root: str):
     return lambda: labels
 
 
+def _arriving_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Folder and file pattern of a stored table, which is one file or a folder of part files."""
+    path = tables.table_path(root, name)
+    if tables.is_folder(spark, path):
+        return {"source_dir": path, "file_glob": "*.parquet"}
+    return {"source_dir": root, "file_glob": f"{name}.parquet"}
+
+
 def stream_odds_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Odds ingest as a stream over the stored snapshots, run, stopped and restarted; returns the quotes.
 
@@ -594,8 +613,9 @@ def stream_odds_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     paths = odds_stream.OddsStreamPaths(work_dir(spark, "odds_stream"))
     labels = _stream_labels(spark, root)
+    files = _arriving_files(spark, root, "odds_snapshots")
     for _ in range(2):
-        query = odds_stream.start_odds_stream(spark, root, labels, paths, file_glob="odds_snapshots.parquet")
+        query = odds_stream.start_odds_stream(spark, labels_fn=labels, paths=paths, **files)
         query.awaitTermination()
     return odds_stream.stored_quotes(spark, paths)
 
@@ -603,8 +623,9 @@ def stream_odds_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Page ingest as a stream over the stored crawl pages, run, stopped and restarted; returns added bouts."""
     paths = page_stream.PageStreamPaths(work_dir(spark, "page_stream"))
+    files = _arriving_files(spark, root, "crawl_pages")
     for _ in range(2):
-        query = page_stream.start_page_stream(spark, root, _bouts(spark, root), _fighters(spark, root), paths,
-                                              file_glob="crawl_pages.parquet")
+        query = page_stream.start_page_stream(spark, known_bouts=_bouts(spark, root), known_fighters=_fighters(spark, root),
+                                              paths=paths, **files)
         query.awaitTermination()
     return page_stream.added_bouts(spark, paths).select("id", "event_url", "event_date", "fighter1", "fighter2")

@@ -12,7 +12,7 @@ whole job.  Instead the work is done in two levels:
 1. rows are partitioned by ``(entity, bucket)``: the largest group any task
    sees is one entity's rows in one bucket (a fighter's bouts on one day);
 2. each bucket is reduced to one summary row (count, sums, extremes, its
-   last few rows) with the same partitioning, so no extra exchange;
+   last few rows) with the same partitioning;
 3. a window over the bucket summaries per entity gives the totals of all
    earlier buckets.  Its size per entity is bounded by the number of
    distinct buckets (days in the calendar), not by the number of rows;
@@ -107,9 +107,12 @@ def prior_state(
     ):
         for name, expr in exprs.items():
             values[f"__{kind}_{name}"] = expr
-    base = df.select(*[F.col(c) for c in cols], *[e.alias(n) for n, e in values.items()])
+    # As structs the keys are never NULL, so plain equality matches rows without an
+    # entity or bucket too, and the join below keeps the windows' partitioning.
+    keys = [F.struct(F.col(key).alias("v")).alias("__k"), F.struct(F.col(bucket).alias("v")).alias("__b")]
+    base = df.select(*[F.col(c) for c in cols], *keys, *[e.alias(n) for n, e in values.items()])
 
-    k, b = _q(key), _q(bucket)
+    k, b = "__k", "__b"
     in_bucket = f"OVER (PARTITION BY {k}, {b} ORDER BY {', '.join(order)})"
     before_in_bucket = f"OVER (PARTITION BY {k}, {b} ORDER BY {', '.join(order)} {_EARLIER})"
     row_level = [f"row_number() {in_bucket} AS __r", f"count(1) OVER (PARTITION BY {k}, {b}) AS __m"]
@@ -135,14 +138,14 @@ def prior_state(
     if spec.lasts:
         fields = ", ".join(f"'{n}', __l_{n}" for n in spec.lasts)
         aggs += [f"max(CASE WHEN __r = __m - {i} THEN named_struct({fields}) END) AS __t{i}" for i in range(depth)]
-    buckets = rows.groupBy(key, bucket).agg(*[F.expr(a) for a in aggs])
+    buckets = rows.groupBy(k, b).agg(*[F.expr(a) for a in aggs])
     if spec.lasts:
         latest_first = ", ".join(f"__t{i}" for i in range(depth))
         buckets = buckets.selectExpr("*", f"slice(array({latest_first}), 1, least(__cnt, {depth})) AS __tail")
 
     by_bucket = f"OVER (PARTITION BY {k} ORDER BY {b})"
     before_bucket = f"OVER (PARTITION BY {k} ORDER BY {b} {_EARLIER})"
-    prefix = [f"coalesce(sum(__cnt) {before_bucket}, 0) AS __off", f"lag({b}, 1) {by_bucket} AS __pb"]
+    prefix = [f"coalesce(sum(__cnt) {before_bucket}, 0) AS __off", f"(lag({b}, 1) {by_bucket}).v AS __pb"]
     prefix += [f"sum(__bs_{n}) {before_bucket} AS __ps_{n}" for n in spec.sums]
     prefix += [f"sum(__bc_{n}) {before_bucket} AS __pc_{n}" for n in spec.counts]
     prefix += [f"max(__bx_{n}) {before_bucket} AS __px_{n}" for n in spec.maxes]
@@ -157,14 +160,11 @@ def prior_state(
             "*", *[f"max(__off + __bp_{n}) {before_bucket} AS __pp_{n}" for n in spec.positions]
         )
 
-    # Null-safe keys: rows with a NULL entity or bucket still get their state.
-    bucket_prefix = bucket_prefix.withColumnsRenamed({key: "__key", bucket: "__bucket"})
-    cond = rows[key].eqNullSafe(bucket_prefix["__key"]) & rows[bucket].eqNullSafe(bucket_prefix["__bucket"])
-    joined = rows.join(bucket_prefix, on=cond, how="inner")
+    joined = rows.join(bucket_prefix, on=[k, b], how="inner")
 
     out = [_q(c) for c in cols]
     out.append(f"__off + __r AS {_q(position_col)}")
-    out.append(f"CASE WHEN __r > 1 THEN {b} ELSE __pb END AS {_q(prev_bucket_col)}")
+    out.append(f"CASE WHEN __r > 1 THEN {b}.v ELSE __pb END AS {_q(prev_bucket_col)}")
     out += [f"coalesce(__ps_{n}, 0) + coalesce(__ws_{n}, 0) AS {_q(n)}" for n in spec.sums]
     out += [f"coalesce(__pc_{n}, 0) + __wc_{n} AS {_q(n)}" for n in spec.counts]
     out += [f"greatest(__px_{n}, __wx_{n}) AS {_q(n)}" for n in spec.maxes]

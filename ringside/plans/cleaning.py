@@ -140,10 +140,19 @@ def active_fighters(bouts: DataFrame, fighters: DataFrame) -> DataFrame:
     )
 
 
+def _mens_bouts(bouts: DataFrame) -> DataFrame:
+    return bouts.filter(F.col("weight_class").isNotNull() & ~F.col("weight_class").contains("Women"))
+
+
 def mens_cohort(bouts: DataFrame) -> DataFrame:
     """Names with at least one bout whose weight class is known and not a women's division."""
-    mens = bouts.filter(F.col("weight_class").isNotNull() & ~F.col("weight_class").contains("Women"))
-    return participant_names(mens)
+    return participant_names(_mens_bouts(bouts))
+
+
+def renamed_mens_cohort(renamed: DataFrame) -> DataFrame:
+    """The same cohort by final names, from bouts that went through ``apply_name_aliases``."""
+    sides = _mens_bouts(renamed).select(F.explode(F.array("fighter1", "fighter2")).alias("fighter"))
+    return sides.filter(F.col("fighter").isNotNull()).distinct()
 
 
 def kept_profiles(fighters: DataFrame, bouts: DataFrame, aliases: DataFrame) -> DataFrame:
