@@ -26,7 +26,7 @@ from ringside.llm.common import id_and_bytes, stored
 CAPACITY = 4096
 END_ID = 1
 PIECES_PER_GROUP = 16_384
-WORDS_KEPT = 600_000
+WORDS_KEPT = 400_000
 
 
 class _ByteSigns(dict):

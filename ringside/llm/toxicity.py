@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ringside.llm.common import id_and_bytes
 
-SAMPLE_DOCS = 3_000
-SAMPLE_CHARS = 20_000
-WORDS_KEPT = 600_000
+SAMPLE_DOCS = 1_500
+SAMPLE_CHARS = 10_000
+WORDS_KEPT = 300_000
 WINDOW_BYTES = 48
 _ENDING = b" . ~ the end of it ~ . "
 _MARKS = string.punctuation.encode()
