@@ -136,16 +136,17 @@ def _lengths(ordinary: bytes, toxic: bytes) -> _Lengths:
     return _Lengths(ordinary, toxic)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel | None:
     """Train on at most ``sample_docs`` labelled documents of each class, chosen by hash.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null).  Of a training text
-    at most ``SAMPLE_CHARS`` characters are used; scoring reads whole texts.
+    ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null).  Training texts are
+    whole, as their labels are about the whole; those of more than
+    ``sample_chars`` characters are left out of the sample.
     """
     one = lambda y: labels.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     sample = one(0).unionAll(one(1)).select("doc_id", "toxic")
-    text = F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")
-    rows = docs.select("doc_id", text).join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()  # bounded sample
+    text = F.coalesce("text", F.lit("")).alias("text")
+    rows = docs.select("doc_id", text).filter(F.length("text") <= sample_chars).join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()  # bounded sample
     return train([t.encode() for t in rows["text"]], rows["toxic"].tolist())
 
 
