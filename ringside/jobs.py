@@ -15,24 +15,25 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside import schemas
-from ringside.plans import career, cleaning, extended, matchups, models, odds_jobs, page_jobs, reports, round_trip
+from ringside.plans import (
+    career,
+    cleaning,
+    extended,
+    matchups,
+    models,
+    names,
+    odds_jobs,
+    page_jobs,
+    ratings,
+    reports,
+    round_trip,
+    training_losses,
+)
 from ringside.session import checkpoint_root, work_dir
 from ringside.sources import odds, pages, tables
 from ringside.streaming import odds_stream, page_stream
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new stored table under the checkpoint folder and read it back.
-
-    Cuts the lineage: later jobs read the written columns instead of
-    recomputing the windows, and a lost executor costs a re-read, not a
-    recompute of the whole career state.
-    """
-    path = work_dir(spark, name)
-    tables.overwrite_table(df, path, partition_by)
-    return spark.read.parquet(path)
-
-
 def _lasting_path(spark: SparkSession, root: str, name: str) -> str:
     """Where the appended table ``name`` of one folder of tables stays from run to run."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
@@ -55,11 +56,16 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_bouts(_bouts(spark, root), _aliases(spark, root))
 
 
+def _side_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Bout sides for jobs that read them once: filters and columns reach the scan."""
+    return career.side_rows(_clean(spark, root))
+
+
 def _sides(spark: SparkSession, root: str) -> DataFrame:
     """Bout sides, written once per job: every career pass reads them twice
     (row level and day summaries), and re-reading a stored table is far
     cheaper than recomputing the de-duplication twice."""
-    return store(spark, career.side_rows(_clean(spark, root)), "bout_sides")
+    return tables.store(_side_rows(spark, root), "bout_sides")
 
 
 # -- typed and clean tables --------------------------------------------------
@@ -67,7 +73,7 @@ def _sides(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_bouts(spark: SparkSession, root: str) -> DataFrame:
     """Raw bouts in declared types, one row per stored row; written as a table and read back."""
-    return store(spark, tables.typed_bouts(_bouts(spark, root)), "typed_bouts")
+    return tables.store(tables.typed_bouts(_bouts(spark, root)), "typed_bouts")
 
 
 def apply_name_aliases(spark: SparkSession, root: str) -> DataFrame:
@@ -83,12 +89,12 @@ def clean_bouts(spark: SparkSession, root: str) -> DataFrame:
 
 def bout_sides(spark: SparkSession, root: str) -> DataFrame:
     """One row per (bout, fighter) with own and received stats."""
-    return career.bout_sides_view(_sides(spark, root))
+    return career.bout_sides_view(_side_rows(spark, root))
 
 
 def bout_side_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Method-of-result flags for each bout side."""
-    return career.outcomes_view(_sides(spark, root))
+    return career.outcomes_view(_side_rows(spark, root))
 
 
 def active_fighters(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +129,7 @@ def pre_bout_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_compact_state(spark: SparkSession, root: str) -> DataFrame:
-    return store(spark, career.compact_state(_sides(spark, root)), "compact_state")
+    return tables.store(career.compact_state(_sides(spark, root)), "compact_state")
 
 
 def compact_state(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +194,7 @@ def outside_record(spark: SparkSession, root: str) -> DataFrame:
 
 def mirrored_labels(spark: SparkSession, root: str) -> DataFrame:
     """Every clean bout in both orientations with the side's result."""
-    return matchups.mirrored_labels(_sides(spark, root))
+    return matchups.mirrored_labels(_side_rows(spark, root))
 
 
 def balanced_bout_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +236,7 @@ def training_rows_after_year(spark: SparkSession, root: str, year: int = 2010) -
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
     state = _stored_compact_state(spark, root)
     snaps = matchups.snapshot_table(state, _profile_with_record(spark, root, state))
-    return store(spark, snaps, "snapshot_table")
+    return tables.store(snaps, "snapshot_table")
 
 
 def snapshot_table(spark: SparkSession, root: str) -> DataFrame:
@@ -258,6 +264,19 @@ def conform_features(spark: SparkSession, root: str) -> DataFrame:
     return matchups.conform_features(matchup_diff(spark, root))
 
 
+def training_row_losses(spark: SparkSession, root: str) -> DataFrame:
+    """For each stored bout whether it reaches the training set, or what lost it; a summary by year is stored."""
+    sides = _sides(spark, root)
+    state = tables.store(career.compact_state(sides), "compact_state")
+    typed = tables.typed_bouts(_bouts(spark, root))
+    found = training_losses.training_row_losses(
+        typed, _clean(spark, root), sides, state, _profile_with_record(spark, root, state)
+    )
+    found = tables.store(found, "training_row_losses")
+    tables.store(training_losses.losses_by_year(found), "training_row_losses_by_year")
+    return found
+
+
 # -- reports -----------------------------------------------------------------------
 
 
@@ -268,7 +287,7 @@ def fighter_history(spark: SparkSession, root: str, names: list[str] | None = No
 
 def fighter_leaderboard(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Fighters ranked by stored wins."""
-    return reports.fighter_leaderboard(_sides(spark, root), k)
+    return reports.fighter_leaderboard(_side_rows(spark, root), k)
 
 
 def fighter_career_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -276,6 +295,19 @@ def fighter_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.fighter_career_summary(_sides(spark, root))
 
 
+def fighter_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """All fighters rated by whom they beat and lost to."""
+    return ratings.fighter_ratings(tables.store(balanced_bout_labels(spark, root), "rated_bouts"))
+
+
+def resolve_fighter_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a fighter's name in bouts, profiles, odds and requests, with one name for all."""
+    raw_fighters = tables.read_table(spark, root, "fighters")
+    return names.resolve_fighter_names(
+        _bouts(spark, root), raw_fighters, _snapshots_table(spark, root), _requests(spark, root)
+    )
+
+
 def streak_breakers(spark: SparkSession, root: str, min_streak: int = 3) -> DataFrame:
     """Bouts that ended a win streak of at least ``min_streak``, with both pre-bout records."""
     return reports.streak_breakers(_sides(spark, root), min_streak)
@@ -387,8 +419,8 @@ def extract_event_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_bout_results(spark: SparkSession, root: str) -> DataFrame:
     """Header fields of each stored bout page; unusable pages go to a table of rejects."""
-    parsed = store(spark, pages.bout_pages(_pages(spark, root)), "parsed_bout_pages")
-    store(spark, page_jobs.bout_rejects(parsed), "bout_rejects")
+    parsed = tables.store(pages.bout_pages(_pages(spark, root)), "parsed_bout_pages")
+    tables.store(page_jobs.bout_rejects(parsed), "bout_rejects")
     return page_jobs.bout_results(parsed)
 
 
@@ -469,7 +501,7 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def train_boosted_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and save the boosted-tree pipeline; report its accuracies and test AUC."""
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     path = work_dir(spark, "boosted_model")
     model = models.train(rows, "boosted", path)
     return models.training_report(spark, model, rows, "boosted")
@@ -477,7 +509,7 @@ def train_boosted_model(spark: SparkSession, root: str) -> DataFrame:
 
 def train_network_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and save the network pipeline; report its accuracies and test AUC."""
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     path = work_dir(spark, "network_model")
     model = models.train(rows, "network", path)
     return models.training_report(spark, model, rows, "network")
@@ -485,7 +517,7 @@ def train_network_model(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Score the test rows with both saved models."""
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     saved = {k: _saved_model(spark, root, k, rows) for k in ("boosted", "network")}
     return models.evaluation_report(spark, saved, rows)
 
@@ -494,14 +526,14 @@ def model_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Held-out calibration of the saved boosted model: predicted bands against observed win rates."""
     from pyspark.sql import functions as F
 
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     model = _saved_model(spark, root, "boosted", rows)
     return models.calibration(model, rows.filter(F.col("is_test")))
 
 
 def cross_validate_networks(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold metrics of four network settings, appended to a metrics table; best refitted."""
-    training = store(spark, _training_set(spark, root), "cv_training_set")
+    training = tables.store(_training_set(spark, root), "cv_training_set")
     home = _model_home(spark, root)
     table = models.cross_validate(spark, training, best_path=f"{home}/network_cv_best")
     table.write.mode("append").parquet(f"{home}/run_metrics")
@@ -510,7 +542,7 @@ def cross_validate_networks(spark: SparkSession, root: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per-iteration losses of the saved models."""
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     saved = {k: _saved_model(spark, root, k, rows) for k in ("boosted", "network")}
     hist_path = f"{_model_home(spark, root)}/network_history"
     histories = {}
@@ -523,18 +555,18 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Global mean-absolute Shapley summary of the boosted model; per-row table stored."""
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     model = _saved_model(spark, root, "boosted", rows)
-    per_row = store(spark, models.shapley_contributions(model, rows), "feature_contributions")
+    per_row = tables.store(models.shapley_contributions(model, rows), "feature_contributions")
     return models.attribution_summary(per_row)
 
 
 def score_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Probability that fighter1 beats fighter2 per request, from the saved boosted model."""
-    rows = store(spark, _split(spark, root), "split_training_set")
+    rows = tables.store(_split(spark, root), "split_training_set")
     model = _saved_model(spark, root, "boosted", rows)
     scores = models.score_requests(model, matchup_diff(spark, root))
-    return store(spark, scores, "matchup_scores")
+    return tables.store(scores, "matchup_scores")
 
 
 # -- extended layout ------------------------------------------------------------------------
@@ -545,8 +577,8 @@ def _extended_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     state = _stored_compact_state(spark, root)
     ext = extended.extended_state(sides)
     profile = _profile_with_record(spark, root, state)
-    stored = store(spark, matchups.extended_store(ext, profile), "extended_state")
-    labels = store(spark, matchups.mirrored_labels(sides), "mirrored_labels")
+    stored = tables.store(matchups.extended_store(ext, profile), "extended_state")
+    labels = tables.store(matchups.mirrored_labels(sides), "mirrored_labels")
     return stored, labels
 
 
@@ -590,11 +622,11 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
         parts.append(round_trip.round_trip_table(spark, name, df, schemas.TABLES[name], f"{home}/csv/{name}",
                                                  f"{home}/seeded/{name}"))
     out = parts[0].unionByName(parts[1])
-    return store(spark, out, "csv_round_trip_report")
+    return tables.store(out, "csv_round_trip_report")
 
 
 def _stream_labels(spark: SparkSession, root: str):
-    labels = store(spark, mirrored_labels(spark, root), "stream_labels")
+    labels = tables.store(mirrored_labels(spark, root), "stream_labels")
     return lambda: labels
 
 

@@ -22,6 +22,7 @@ from ringside.functions import age_years, normalize_name
 from ringside.operators.asof import asof_latest
 from ringside.operators.sizing import broadcast_if_small
 from ringside.plans.career import COMPACT_FEATURES
+from ringside.sources.tables import store
 
 LABEL_SEED = 42
 PROFILE_FIELDS = ["height_cm", "reach", "wins_outside", "losses_outside"]
@@ -128,7 +129,7 @@ SNAPSHOT_PROFILE = ["height_cm", "reach", "date_of_birth", "wins_outside", "loss
 
 def snapshot_table(state: DataFrame, profile: DataFrame) -> DataFrame:
     """Complete-case pre-bout snapshots: compact state plus profile fields by name."""
-    p = profile.select("fighter", *SNAPSHOT_PROFILE)
+    p = broadcast_if_small(profile.select("fighter", *SNAPSHOT_PROFILE))
     j = state.join(p, on="fighter", how="left")
     cols = ["bout_id", "fighter", "opponent", F.col("event_date").alias("date"), *COMPACT_FEATURES, *SNAPSHOT_PROFILE]
     return j.select(*cols).na.drop(how="any", subset=COMPACT_FEATURES + SNAPSHOT_PROFILE)
@@ -152,7 +153,13 @@ def state_as_of(requests: DataFrame, snapshots: DataFrame, payload: list[str]) -
     """Each request side's latest snapshot dated on or before its date, with a reason when none."""
     sides = request_sides(requests)
     found = asof_latest(sides, "fighter", "as_of", snapshots, "fighter", "date", _snapshot_rank(),
-                        ["bout_id", "date", *payload])
+                        ["bout_id"])
+    found = store(found.withColumn("__bout", F.col("__found.bout_id")).drop("__found"), "snapshots_found")
+    # Only the chosen snapshots' wide rows are moved; a bout against oneself has two, of which one will do.
+    chosen = broadcast_if_small(found.select("fighter", F.col("__bout").alias("bout_id")).distinct())
+    wide = snapshots.join(chosen, ["fighter", "bout_id"], "left_semi").dropDuplicates(["fighter", "bout_id"])
+    wide = wide.select("fighter", F.col("bout_id").alias("__bout"), F.struct("bout_id", "date", *payload).alias("__found"))
+    found = found.join(wide, ["fighter", "__bout"], "left").drop("__bout")
     reason = (
         F.when(F.col("fighter").isNull() | F.col("as_of").isNull(), F.lit("missing input"))
         .when(~F.col("__known_key"), F.lit("unknown name"))
@@ -237,11 +244,11 @@ EXTENDED_PROFILE = ["height_cm", "reach", "date_of_birth", "wins_outside", "loss
 
 def extended_store(ext_state: DataFrame, profile: DataFrame) -> DataFrame:
     """The extended state with the five profile fields, joined by name (no age yet)."""
-    p = profile.select("fighter", *EXTENDED_PROFILE)
+    p = broadcast_if_small(profile.select("fighter", *EXTENDED_PROFILE))
     return ext_state.join(p, on="fighter", how="left")
 
 
-def three_view(labels: DataFrame, store: DataFrame, features: list[str], cohort: DataFrame | None = None,
+def three_view(labels: DataFrame, stored: DataFrame, features: list[str], cohort: DataFrame | None = None,
                year: int | None = None) -> DataFrame:
     """Each feature as ``_fighter``, ``_opponent`` and ``_diff`` views per mirrored label row.
 
@@ -250,7 +257,7 @@ def three_view(labels: DataFrame, store: DataFrame, features: list[str], cohort:
     of ``year`` (filtered after the features, which use the full history).
     """
     lab = labels
-    st = store
+    st = stored
     if cohort is not None:
         lab = lab.join(cohort, on="fighter", how="left_semi")
         st = st.join(cohort, on="fighter", how="left_semi")
@@ -270,9 +277,9 @@ def three_view(labels: DataFrame, store: DataFrame, features: list[str], cohort:
     return out.na.drop(how="any")
 
 
-def matchup_three_view(requests: DataFrame, store: DataFrame, features: list[str]) -> DataFrame:
+def matchup_three_view(requests: DataFrame, stored: DataFrame, features: list[str]) -> DataFrame:
     """Extended features for requested match-ups, each side at its own date, in three views."""
-    snaps = store.withColumnRenamed("event_date", "date")
+    snaps = stored.withColumnRenamed("event_date", "date")
     payload = features + ["height_cm", "reach", "wins_outside", "losses_outside", "date_of_birth"]
     found = state_as_of(requests, snaps, payload)
     cols = features + ["height_cm", "reach", "wins_outside", "losses_outside"]

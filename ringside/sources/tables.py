@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ringside import schemas
 from ringside.functions import control_seconds, event_date
+from ringside.session import work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -82,6 +83,18 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
+def store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new stored table under the checkpoint folder and read it back.
+
+    Cuts the lineage: later steps read the written columns instead of
+    recomputing the windows, and a lost executor costs a re-read, not a
+    recompute of the whole career state.
+    """
+    path = work_dir(df.sparkSession, name)
+    overwrite_table(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when none is stored yet."""
     jvm = spark.sparkContext._jvm
