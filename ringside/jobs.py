@@ -11,7 +11,9 @@ result read back.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside import schemas
@@ -25,6 +27,7 @@ from ringside.plans import (
     odds_jobs,
     page_jobs,
     ratings,
+    refresh,
     reports,
     round_trip,
     training_losses,
@@ -34,6 +37,23 @@ from ringside.sources import odds, pages, tables
 from ringside.streaming import odds_stream, page_stream
 
 
+# Raised whenever a kept table is computed in another way, so that older ones are not read.
+KEPT_VERSION = 1
+BOUT_TABLES = ("bouts", "name_aliases")
+STATE_TABLES = (*BOUT_TABLES, "fighters")
+
+
+def _kept_home(spark: SparkSession, root: str, inputs: tuple[str, ...] = STATE_TABLES) -> str:
+    """Folder of what was computed from the present files of the tables ``inputs``."""
+    return f"{checkpoint_root(spark)}/ringside/kept/v{KEPT_VERSION}/{tables.content_tag(spark, root, inputs)}"
+
+
+def _kept(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
+          inputs: tuple[str, ...] = STATE_TABLES) -> DataFrame:
+    """A table computed once and read by all later jobs, until one of its input tables changes."""
+    return tables.keep(spark, f"{_kept_home(spark, root, inputs)}/{name}", build)
+
+
 def _lasting_path(spark: SparkSession, root: str, name: str) -> str:
     """Where the appended table ``name`` of one folder of tables stays from run to run."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
@@ -62,10 +82,10 @@ def _side_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, root: str) -> DataFrame:
-    """Bout sides, written once per job: every career pass reads them twice
+    """Bout sides, stored once for all jobs: every career pass reads them twice
     (row level and day summaries), and re-reading a stored table is far
     cheaper than recomputing the de-duplication twice."""
-    return tables.store(_side_rows(spark, root), "bout_sides")
+    return _kept(spark, root, "bout_sides", lambda: _side_rows(spark, root), BOUT_TABLES)
 
 
 # -- typed and clean tables --------------------------------------------------
@@ -129,7 +149,7 @@ def pre_bout_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_compact_state(spark: SparkSession, root: str) -> DataFrame:
-    return tables.store(career.compact_state(_sides(spark, root)), "compact_state")
+    return _kept(spark, root, "compact_state", lambda: career.compact_state(_sides(spark, root)), BOUT_TABLES)
 
 
 def compact_state(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +157,25 @@ def compact_state(spark: SparkSession, root: str) -> DataFrame:
     return _stored_compact_state(spark, root)
 
 
+def refresh_career_state(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored compact state up to date with newly ingested bouts; returns every row that changed.
+
+    The new state is stored in the layout of the old one, for training and scoring.
+    """
+    inputs = (*BOUT_TABLES, "crawl_pages")
+
+    def touched() -> DataFrame:
+        ingest_bout_pages(spark, root)
+        arrived = spark.read.schema(schemas.BOUTS).parquet(_lasting_path(spark, root, "ingested_bouts"))
+        clean = cleaning.clean_bouts(_bouts(spark, root).unionByName(arrived), _aliases(spark, root))
+        return refresh.touched_careers(tables.store(career.side_rows(clean), "refreshed_sides"), arrived)
+
+    old = _stored_compact_state(spark, root)
+    careers = _kept(spark, root, "touched_careers", touched, inputs)
+    new = _kept(spark, root, "refreshed_state", lambda: refresh.refreshed_state(old, careers), inputs)
+    return _kept(spark, root, "state_changes", lambda: refresh.state_changes(old, new, careers), inputs)
+
+
 def prior_knockouts(spark: SparkSession, root: str) -> DataFrame:
     """Knockout-loss history before each bout."""
     return career.prior_knockouts(_sides(spark, root))
@@ -186,7 +225,7 @@ def _profile_with_record(spark: SparkSession, root: str, state: DataFrame) -> Da
 
 def outside_record(spark: SparkSession, root: str) -> DataFrame:
     """Wins and losses earned outside the stored bouts, per clean profile."""
-    state = career.compact_state(_sides(spark, root))
+    state = _stored_compact_state(spark, root)
     return matchups.outside_record(_profiles(spark, root), state).select(
         "fighter", "stored_wins", "stored_losses", "wins_outside", "losses_outside"
     )
@@ -205,22 +244,25 @@ def balanced_bout_labels(spark: SparkSession, root: str) -> DataFrame:
 def state_diff(spark: SparkSession, root: str) -> DataFrame:
     """Slot-1 minus slot-2 compact features per labelled bout."""
     labels = matchups.balanced_bout_labels(_clean(spark, root))
-    return matchups.state_diff(labels, career.compact_state(_sides(spark, root)))
+    return matchups.state_diff(labels, _stored_compact_state(spark, root))
 
 
 def profile_diff(spark: SparkSession, root: str) -> DataFrame:
     """Slot-1 minus slot-2 height, reach, outside record and age per labelled bout."""
     labels = matchups.balanced_bout_labels(_clean(spark, root))
-    profile = _profile_with_record(spark, root, career.compact_state(_sides(spark, root)))
+    profile = _profile_with_record(spark, root, _stored_compact_state(spark, root))
     return matchups.profile_diff(labels, profile).select(
         "bout_id", "event_date", "fighter1", "fighter2", *matchups.PROFILE_DIFFS
     )
 
 
 def _training_set(spark: SparkSession, root: str) -> DataFrame:
-    state = _stored_compact_state(spark, root)
-    labels = matchups.balanced_bout_labels(_clean(spark, root))
-    return matchups.compact_training_set(labels, state, _profile_with_record(spark, root, state))
+    def build() -> DataFrame:
+        state = _stored_compact_state(spark, root)
+        labels = matchups.balanced_bout_labels(_clean(spark, root))
+        return matchups.compact_training_set(labels, state, _profile_with_record(spark, root, state))
+
+    return _kept(spark, root, "training_set", build)
 
 
 def compact_training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -234,9 +276,11 @@ def training_rows_after_year(spark: SparkSession, root: str, year: int = 2010) -
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    state = _stored_compact_state(spark, root)
-    snaps = matchups.snapshot_table(state, _profile_with_record(spark, root, state))
-    return tables.store(snaps, "snapshot_table")
+    def build() -> DataFrame:
+        state = _stored_compact_state(spark, root)
+        return matchups.snapshot_table(state, _profile_with_record(spark, root, state))
+
+    return _kept(spark, root, "snapshot_table", build)
 
 
 def snapshot_table(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +311,7 @@ def conform_features(spark: SparkSession, root: str) -> DataFrame:
 def training_row_losses(spark: SparkSession, root: str) -> DataFrame:
     """For each stored bout whether it reaches the training set, or what lost it; a summary by year is stored."""
     sides = _sides(spark, root)
-    state = tables.store(career.compact_state(sides), "compact_state")
+    state = _stored_compact_state(spark, root)
     typed = tables.typed_bouts(_bouts(spark, root))
     found = training_losses.training_row_losses(
         typed, _clean(spark, root), sides, state, _profile_with_record(spark, root, state)
@@ -462,29 +506,23 @@ def ingest_fighter_pages(spark: SparkSession, root: str) -> DataFrame:
 # -- models ----------------------------------------------------------------------------------
 
 
-def _model_home(spark: SparkSession, root: str) -> str:
-    """Saved models for one table folder: trained once, loaded by later jobs."""
-    tag = hashlib.sha1(f"{root.rstrip('/')}|v{models.MODEL_VERSION}".encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/ringside/models/{tag}"
-
+def _split(spark: SparkSession, root: str) -> DataFrame:
+    return models.split(_training_set(spark, root))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def _model_path(spark: SparkSession, root: str, kind: str) -> str:
+    """Where the model of the present tables is saved; trains it if none is."""
 
-def _split(spark: SparkSession, root: str) -> DataFrame:
-    return models.split(_training_set(spark, root))
+    def build() -> DataFrame:
+        path = work_dir(spark, f"{kind}_model")
+        models.train(_split(spark, root), kind, path)
+        return spark.createDataFrame([(path,)], "path string")
 
+    return _kept(spark, root, f"{kind}_model_v{models.MODEL_VERSION}", build).first()["path"]
 
-def _saved_model(spark: SparkSession, root: str, kind: str, split_rows: DataFrame):
-    from pyspark.ml import PipelineModel
 
-    path = f"{_model_home(spark, root)}/{kind}"
-    if not _exists(spark, f"{path}/metadata"):
-        models.train(split_rows, kind, path)
-    return PipelineModel.load(path)
+def _saved_model(spark: SparkSession, root: str, kind: str) -> PipelineModel:
+    return PipelineModel.load(_model_path(spark, root, kind))
 
 
 def assemble_and_split(spark: SparkSession, root: str) -> DataFrame:
@@ -500,25 +538,25 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_boosted_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the boosted-tree pipeline; report its accuracies and test AUC."""
-    rows = tables.store(_split(spark, root), "split_training_set")
-    path = work_dir(spark, "boosted_model")
-    model = models.train(rows, "boosted", path)
-    return models.training_report(spark, model, rows, "boosted")
+    """Train and save the boosted-tree pipeline that scoring loads; report its accuracies and test AUC.
+
+    Tables that have not changed since keep the model they have.
+    """
+    return models.training_report(spark, _saved_model(spark, root, "boosted"), _split(spark, root), "boosted")
 
 
 def train_network_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the network pipeline; report its accuracies and test AUC."""
-    rows = tables.store(_split(spark, root), "split_training_set")
-    path = work_dir(spark, "network_model")
-    model = models.train(rows, "network", path)
-    return models.training_report(spark, model, rows, "network")
+    """Train and save the network pipeline that scoring loads; report its accuracies and test AUC.
+
+    Tables that have not changed since keep the model they have.
+    """
+    return models.training_report(spark, _saved_model(spark, root, "network"), _split(spark, root), "network")
 
 
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Score the test rows with both saved models."""
-    rows = tables.store(_split(spark, root), "split_training_set")
-    saved = {k: _saved_model(spark, root, k, rows) for k in ("boosted", "network")}
+    rows = _split(spark, root)
+    saved = {k: _saved_model(spark, root, k) for k in ("boosted", "network")}
     return models.evaluation_report(spark, saved, rows)
 
 
@@ -526,45 +564,39 @@ def model_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Held-out calibration of the saved boosted model: predicted bands against observed win rates."""
     from pyspark.sql import functions as F
 
-    rows = tables.store(_split(spark, root), "split_training_set")
-    model = _saved_model(spark, root, "boosted", rows)
+    rows = _split(spark, root)
+    model = _saved_model(spark, root, "boosted")
     return models.calibration(model, rows.filter(F.col("is_test")))
 
 
 def cross_validate_networks(spark: SparkSession, root: str) -> DataFrame:
-    """Five-fold metrics of four network settings, appended to a metrics table; best refitted."""
-    training = tables.store(_training_set(spark, root), "cv_training_set")
-    home = _model_home(spark, root)
-    table = models.cross_validate(spark, training, best_path=f"{home}/network_cv_best")
-    table.write.mode("append").parquet(f"{home}/run_metrics")
-    return table
+    """Five-fold metrics of four network settings, kept as a metrics table; the best is refitted and saved."""
+    best = f"{_kept_home(spark, root)}/network_cv_best"
+    build = lambda: models.cross_validate(spark, _training_set(spark, root), best_path=best)
+    return _kept(spark, root, f"run_metrics_v{models.MODEL_VERSION}", build)
 
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per-iteration losses of the saved models."""
-    rows = tables.store(_split(spark, root), "split_training_set")
-    saved = {k: _saved_model(spark, root, k, rows) for k in ("boosted", "network")}
-    hist_path = f"{_model_home(spark, root)}/network_history"
-    histories = {}
-    if _exists(spark, hist_path):
-        # One value per optimizer iteration (at most maxIter + 1): a bounded collect.
-        hist = spark.read.parquet(hist_path).orderBy("iteration")
-        histories["network"] = [r["train_loss"] for r in hist.collect()]
+    rows = _split(spark, root)
+    saved = {k: _saved_model(spark, root, k) for k in ("boosted", "network")}
+    # One value per optimizer iteration (at most maxIter + 1): a bounded collect.
+    history = spark.read.parquet(f"{_model_path(spark, root, 'network')}_history").orderBy("iteration")
+    histories = {"network": [r["train_loss"] for r in history.collect()]}
     return models.learning_curves(spark, saved, rows, histories)
 
 
 def feature_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Global mean-absolute Shapley summary of the boosted model; per-row table stored."""
-    rows = tables.store(_split(spark, root), "split_training_set")
-    model = _saved_model(spark, root, "boosted", rows)
+    rows = _split(spark, root)
+    model = _saved_model(spark, root, "boosted")
     per_row = tables.store(models.shapley_contributions(model, rows), "feature_contributions")
     return models.attribution_summary(per_row)
 
 
 def score_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Probability that fighter1 beats fighter2 per request, from the saved boosted model."""
-    rows = tables.store(_split(spark, root), "split_training_set")
-    model = _saved_model(spark, root, "boosted", rows)
+    model = _saved_model(spark, root, "boosted")
     scores = models.score_requests(model, matchup_diff(spark, root))
     return tables.store(scores, "matchup_scores")
 
@@ -573,13 +605,12 @@ def score_matchups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _extended_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    sides = _sides(spark, root)
-    state = _stored_compact_state(spark, root)
-    ext = extended.extended_state(sides)
-    profile = _profile_with_record(spark, root, state)
-    stored = tables.store(matchups.extended_store(ext, profile), "extended_state")
-    labels = tables.store(matchups.mirrored_labels(sides), "mirrored_labels")
-    return stored, labels
+    def build() -> DataFrame:
+        profile = _profile_with_record(spark, root, _stored_compact_state(spark, root))
+        return matchups.extended_store(extended.extended_state(_sides(spark, root)), profile)
+
+    labels = _kept(spark, root, "mirrored_labels", lambda: mirrored_labels(spark, root), BOUT_TABLES)
+    return _kept(spark, root, "extended_state", build), labels
 
 
 def extended_state_store(spark: SparkSession, root: str) -> DataFrame:

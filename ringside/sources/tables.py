@@ -9,6 +9,7 @@ changing types, and NaN doubles become NULL once, at ingest.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,29 @@ def store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
+def content_tag(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
+    """Changes whenever a file of the tables ``names`` does: a hash of all paths, sizes and times of change."""
+    files = spark.read.format("binaryFile").load([table_path(root, n) for n in names])  # contents are not read
+    one = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    found = files.agg(F.hex(F.bit_xor(one)).alias("tag"), F.count("*").alias("files")).first()
+    return f"{found['tag']}-{found['files']}"
+
+
+def keep(spark: SparkSession, home: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under ``home``; if there is none, ``build()``, stored there.
+
+    Each attempt writes to a folder of its own, so one that broke off is never read.
+    """
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{home}/*/_SUCCESS")
+    done = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    if done:
+        return spark.read.parquet(done[0].getPath().getParent().toString())
+    path = f"{home}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when none is stored yet."""
     jvm = spark.sparkContext._jvm
