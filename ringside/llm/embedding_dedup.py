@@ -8,7 +8,8 @@ whose upper confidence bound reaches the threshold are computed exactly.
 
 Only vectors that share a cell are compared.  A cell is the largest coordinate,
 with its sign, after each of a few more rotations; several tables of such cells
-make it unlikely that a similar pair never meets.
+make it unlikely that a similar pair never meets.  Larger inputs join more
+rotations in a cell, and get as many more tables as keep that chance the same.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ringside.llm.common import shuffle_tasks, stored
 from ringside.llm.components import connected_components, local_roots
@@ -47,6 +49,32 @@ def cells(unit: np.ndarray, tables: int, turns: int) -> np.ndarray:
     return out
 
 
+@functools.cache
+def tables_needed(dims: int, tables: int, turns: int, threshold: float) -> int:
+    """Tables with which a pair at ``threshold`` meets as surely as in ``tables`` of one rotation each.
+
+    The chance that such a pair has the same largest coordinate after a rotation
+    is measured on random pairs.
+    """
+    if turns == 1 or dims == 1:
+        return tables
+    rng, met, draws = np.random.default_rng([21, dims]), 0, 20
+    for _ in range(draws):
+        a, b = rng.standard_normal((2, 1000, dims))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b = threshold * a + np.sqrt(max(1 - threshold**2, 0)) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        top = np.abs(a).argmax(1)
+        met += int(((np.abs(b).argmax(1) == top) & (a[np.arange(1000), top] * b[np.arange(1000), top] > 0)).sum())
+    chance = min(max(met, 1) / (1000 * draws), 0.999)
+    return int(np.ceil(tables * np.log1p(-chance) / np.log1p(-(chance**turns))))
+
+
+def _cell_type(dims: int, turns: int) -> np.dtype:
+    """Smallest type for the number of a cell."""
+    return np.min_scalar_type(min((2 * dims) ** turns, 1 << 64) - 1)
+
+
 def _unit(vectors: pa.Array) -> np.ndarray:
     flat = np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), -1)
     flat = flat / np.abs(flat).max(1, keepdims=True)
@@ -84,31 +112,34 @@ def _similar(unit: np.ndarray, cell: np.ndarray, table: np.ndarray, key: np.ndar
             yield a[new], b[new]
 
 
-def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int = TABLES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int = TABLES, block_rows: int = BLOCK_ROWS, turns: int | None = None) -> DataFrame:
     """``node``, its number of ``links`` and a linked ``root``, in one or more rows for each linked vector.
 
     ``vectors`` has distinct ``embedding`` arrays of finite numbers, not all
     zero, with a long ``node`` and ``same``, how many rows share the vector.
     A cell of more than ``block_rows`` vectors is split in blocks, and each two
-    blocks are compared in a task of their own.
+    blocks are compared in a task of their own.  A cell joins ``turns``
+    rotations, by default more for larger inputs; ``tables`` is the number of
+    tables for one rotation, and more rotations get more tables.
     """
-    turns = 1 if vectors.count() < 5_000 else 2 if vectors.count() < 50_000_000 else 3
+    turns = turns or (1 if vectors.count() < 5_000 else 2 if vectors.count() < 50_000_000 else 3)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.asarray(pa.compute.list_value_length(batch["embedding"]))
             for dims in np.unique(lengths):
                 rows = batch.filter(pa.array(lengths == dims))
-                cell = cells(_unit(rows["embedding"]), tables, turns)
-                packed = pa.array([x.tobytes() for x in cell], pa.binary())
-                for t in range(tables):
-                    same = [pa.array(np.full(len(cell), x, np.int32)) for x in (dims, t)]
-                    columns = [*same, pa.array(cell[:, t]), packed, rows["node"], rows["same"], rows["embedding"]]
-                    yield pa.RecordBatch.from_arrays(columns, ["dims", "table", "cell", "cells", "node", "same", "embedding"])
-
-    schema = "dims int, table int, cell long, cells binary, node long, same long, embedding array<double>"
-    typed = vectors.select("node", "same", F.col("embedding").cast("array<double>").alias("embedding"))
+                cell = cells(_unit(rows["embedding"]), tables_needed(int(dims), tables, turns, threshold), turns)
+                packed = pa.array([x.tobytes() for x in cell.astype(_cell_type(int(dims), turns))], pa.binary())
+                columns = [pa.array(np.full(len(cell), dims, np.int32)), pa.array(list(cell)), packed, rows["node"], rows["same"], rows["embedding"]]
+                yield pa.RecordBatch.from_arrays(columns, ["dims", "cell", "cells", "node", "same", "embedding"])
+
+    numbers = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    schema = f"dims int, cell array<long>, cells binary, node long, same long, embedding {numbers}"
+    typed = vectors.select("node", "same", F.col("embedding").cast(numbers).alias("embedding"))
     placed = stored(typed.mapInArrow(place, schema), "cells")
+    tasks = max(shuffle_tasks(vectors), (placed.agg(F.sum(F.size("cell"))).first()[0] or 0) // 20_000 + 1)
+    placed = placed.select("dims", "cells", "node", "same", "embedding", F.posexplode("cell").alias("table", "cell"))
     cell = ["dims", "table", "cell"]
     crowded = stored(placed.groupBy(*cell).count().filter(F.col("count") > block_rows), "crowded-cells")
     blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1)).cast("int")
@@ -116,7 +147,6 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int =
     placed = placed.withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    tasks = max(shuffle_tasks(vectors), vectors.count() * tables // 20_000 + 1)
     bucket = F.struct("dims", F.pmod(F.hash(*cell, "low", "high"), F.lit(tasks))).alias("bucket")
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -127,7 +157,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int =
         for c in ("table", "cell", "low", "high"):
             new[1:] |= column[c][1:] != column[c][:-1]
         unit = _unit(rows["embedding"].combine_chunks())[order]
-        cell = np.frombuffer(b"".join(rows["cells"].to_pylist()), np.int64).reshape(len(order), -1)[order]
+        cell = np.frombuffer(b"".join(rows["cells"].to_pylist()), _cell_type(unit.shape[1], turns)).reshape(len(order), -1)[order]
         node, same = column["node"], column["same"]
         links, labels = np.zeros(len(order), np.int64), np.arange(len(order))
         crossed = column["low"] != column["high"]

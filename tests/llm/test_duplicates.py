@@ -8,10 +8,11 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from ringside.llm.components import connected_components
-from ringside.llm.embedding_dedup import near_duplicate_vectors
+from ringside.llm.embedding_dedup import near_duplicate_vectors, near_vectors
 from ringside.llm.exact_dedup import exact_duplicates
 from ringside.llm.simhash import near_duplicates, near_fingerprints
 
@@ -116,6 +117,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert found[len(all_) - 1]["component_id"] == 1
 
 
+@pytest.mark.parametrize("turns", [1, 2, 3])
+def test_pairs_at_the_threshold_meet_with_any_number_of_rotations(spark, turns):
+    rng = np.random.default_rng(12)
+    a, b = rng.standard_normal((2, 400, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.901 * a + np.sqrt(1 - 0.901**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    unit = np.concatenate([a, b])
+    links = np.triu(unit @ unit.T >= 0.9, 1).sum()
+    rows = [(i, 1, v) for i, v in enumerate(unit.tolist())]
+    found = near_vectors(spark.createDataFrame(rows, "node long, same long, embedding array<double>"), turns=turns)
+    assert 2 * links >= sum(r["links"] for r in found.collect()) >= 0.99 * 2 * links
+
+
 def test_empty_tables(spark, make_docs):
     assert exact_duplicates(make_docs([])).count() == 0
     assert near_duplicates(make_docs([])).count() == 0
