@@ -20,7 +20,7 @@ PARTS = {
     "assign": _ASSIGN,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "key": r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    "key": r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
     "user": rf"(?i:user_?name|user|login|account|client_?id){_VALUE}[A-Za-z0-9_.@-]{{3,}}",
     "endpoint": r"""[a-z][a-z0-9+]{1,15}://[^\x20\x09-\x0D"'<>]+""",
 }
