@@ -10,7 +10,8 @@ goes on.  Every factor is at least one block long and is a repeated passage.
 Only blocks that can repeat are indexed.  Of the short word runs within a block,
 the one with the least hash is its anchor; equal blocks have equal anchors, and
 neighbours mostly share one, so anchors are few.  Those met at two or more
-places are put in a bit map, and blocks whose anchor is not in it are unique.
+places, or at one place that equal overlapping blocks share, are put in a bit
+map, and blocks whose anchor is not in it are unique.
 """
 
 from __future__ import annotations
@@ -86,8 +87,18 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return found, found[new]
 
 
+def _anchor_places(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Anchors of one text, once for each place, and once more where the text repeats one of their blocks.
+
+    Equal blocks that overlap, as in one word said many times, can share a place.
+    """
+    found, places = anchors(hashes, window)
+    first = np.unique(run_hashes(hashes, window), return_index=True)[1]
+    return np.concatenate([places, np.unique(np.delete(found, first))]) if len(first) < len(found) else places
+
+
 def _repeated_anchors(texts: DataFrame, window: int, map_bits: int) -> tuple[np.ndarray, int]:
-    """Bit map of the anchors that stand at two or more places, and how far to shift an anchor to its bit.
+    """Bit map of the anchors that equal blocks can have, and how far to shift an anchor to its bit.
 
     The map has about 16 bits for each such anchor and at most 2**``map_bits``
     in all.  With fewer bits more unique blocks are indexed, to no other effect.
@@ -95,7 +106,7 @@ def _repeated_anchors(texts: DataFrame, window: int, map_bits: int) -> tuple[np.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(word_hashes(t.as_py().split()), window)[1] for t in batch["text"]]
+            found = [_anchor_places(word_hashes(t.as_py().split()), window) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["anchor"])
 
     places = texts.select("text").mapInArrow(run, "anchor long")
