@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import functools
 import string
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from ringside.llm.common import id_and_bytes
 
 SAMPLE_DOCS = 1_500
-SAMPLE_CHARS = 10_000
+SAMPLE_WORDS = 50
 WORDS_KEPT = 300_000
 WINDOW_BYTES = 48
 _ENDING = b" . ~ the end of it ~ . "
@@ -84,9 +83,10 @@ class _Lengths:
                 yield np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
-def _settings(texts: list[list[bytes]]) -> Counter:
+def _settings(texts: list[np.ndarray], words: int) -> np.ndarray:
     """In how many different places, told by the word before, each word occurs; copies of a text count once."""
-    return Counter(w for w, _ in {pair for words in texts for pair in zip(words[1:], words[:-1])})
+    pairs = [np.unique(t[1:].astype(np.int64) * words + t[:-1]) for t in texts]
+    return np.bincount(np.unique(np.concatenate(pairs)) // words, minlength=words)
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -98,26 +98,34 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 
 
 def _features(values: np.ndarray) -> list[float]:
-    return [1.0, values.max(initial=0.0), np.log1p(np.maximum(values - 1, 0).sum())]
+    """A constant, and the evidence for each hundred windows; a few neutral ones keep very short texts from extremes."""
+    return [1.0, np.log1p(100 * np.maximum(values - 1, 0).sum() / (len(values) + 20))]
 
 
-def train(texts: list[bytes], toxic: list[int]) -> ToxicityModel | None:
+def train(texts: Iterable[bytes], toxic: list[int]) -> ToxicityModel | None:
     """Model from labelled texts; ``None`` where a class has no text.
 
     Toxic wording is what stands in several different places of toxic texts
-    and far more rarely in ordinary ones.
+    and far more rarely in ordinary ones.  Of each text only the numbers of its
+    words are held, so that long ones fit too.
     """
-    label, words = np.array(toxic, bool), [_windows(t) for t in texts]
+    label = np.array(toxic, bool)
     if label.all() or not label.any():
         return None
-    sides = [[w for w, y in zip(words, label) if y == side] for side in (False, True)]
-    places, totals = [_settings(s) for s in sides], [1 + sum(map(len, s)) for s in sides]
+    number: dict[bytes, int] = {}
+    texts = [np.array([number.setdefault(w, len(number)) for w in _windows(t)], np.int32) for t in texts]
+    words = list(number)
+    sides = [[t for t, y in zip(texts, label) if y == side] for side in (False, True)]
+    places, totals = [_settings(s, len(words)) for s in sides], [1 + sum(map(len, s)) for s in sides]
     least = min(10, max(2, len(sides[1]) // 20))
-    ordinary = {w for w, n in places[0].items() if n >= least}
-    marked = {w for w, n in places[1].items() if n >= least and n / totals[1] > 5 * (places[0][w] + 1) / totals[0]}
-    samples = [[b" ".join(w for w in t if w in own) for t in s] for s, own in zip(sides, (ordinary, marked))]
-    dictionaries = [_dictionary([x for x in s if x], size) for s, size in zip(samples, (8192, 4096))]
-    pairs = list(_Lengths(*dictionaries).pairs(words))
+    ordinary = places[0] >= least
+    marked = (places[1] >= least) & (places[1] / totals[1] > 5 * (places[0] + 1) / totals[0])
+    own = np.array([w != b"" for w in words], bool)  # marks alone leave an empty word
+    kept = [[t[(side & own)[t]] for t in s] for s, side in zip(sides, (ordinary, marked))]
+    pieces = [[t[i : i + SAMPLE_WORDS].tolist() for t in s for i in range(0, len(t), SAMPLE_WORDS)] for s in kept]
+    dictionaries = [_dictionary([b" ".join(words[i] for i in x) for x in s], size) for s, size in zip(pieces, (8192, 4096))]
+    lengths = next(_Lengths(*dictionaries).pairs([words]))
+    pairs = [lengths[t] for t in texts]
     share = np.full((2, _LENGTHS**2), 0.02)
     for p, y in zip(pairs, label):
         share[int(y)] += np.bincount(p, minlength=_LENGTHS**2) / max(len(p), 1)
@@ -136,18 +144,17 @@ def _lengths(ordinary: bytes, toxic: bytes) -> _Lengths:
     return _Lengths(ordinary, toxic)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel | None:
     """Train on at most ``sample_docs`` labelled documents of each class, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null).  Training texts are
-    whole, as their labels are about the whole; those of more than
-    ``sample_chars`` characters are left out of the sample.
+    whole, however long, as their labels are about the whole.
     """
     one = lambda y: labels.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     sample = one(0).unionAll(one(1)).select("doc_id", "toxic")
     text = F.coalesce("text", F.lit("")).alias("text")
-    rows = docs.select("doc_id", text).filter(F.length("text") <= sample_chars).join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()  # bounded sample
-    return train([t.encode() for t in rows["text"]], rows["toxic"].tolist())
+    rows = docs.select("doc_id", text).join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()  # bounded sample
+    return train(map(str.encode, rows["text"]), rows["toxic"].tolist())
 
 
 def _score(texts: pa.Array, model: ToxicityModel | None) -> np.ndarray:
