@@ -17,6 +17,7 @@ from ringside.llm import (
     packing,
     simhash,
     substring_dedup,
+    top_vectors,
     toxicity,
 )
 
@@ -81,3 +82,9 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic each text is, learned from the labelled documents."""
     return toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return top_vectors.top_vectors(vectors.filter("vec_id % 50 = 0"), vectors)
