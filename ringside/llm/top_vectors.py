@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ class Best:
 
 def _coded(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and codes of the rows of ``batch`` in blocks, each of one number of dimensions."""
-    lengths = np.asarray(pa.compute.list_value_length(batch["embedding"]))
+    lengths = np.asarray(pc.list_value_length(batch["embedding"]))
     for dims in np.unique(lengths):
         rows = batch.filter(pa.array(lengths == dims))
         vectors = np.asarray(rows["embedding"].flatten(), np.float64).reshape(-1, dims)
