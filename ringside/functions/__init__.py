@@ -15,6 +15,7 @@ from ringside.functions.cleaning import (
     record_wins,
     safe_ratio,
     takedowns_attempted,
+    utc_date,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "record_wins",
     "safe_ratio",
     "takedowns_attempted",
+    "utc_date",
 ]

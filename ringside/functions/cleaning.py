@@ -77,6 +77,11 @@ def record_losses(c: str | Column) -> Column:
     return F.regexp_extract(_col(c), r"Record:\s*([0-9]+)-([0-9]+)", 2).try_cast("int")
 
 
+def utc_date(time: str | Column) -> Column:
+    """The date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def age_years(birth: str | Column, on: str | Column) -> Column:
     """Whole days between the two dates divided by 365.25."""
     return F.datediff(_col(on), _col(birth)).cast("double") / F.lit(365.25)

@@ -10,17 +10,22 @@ result read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringside import schemas
+from ringside.functions import normalize_name
 from ringside.plans import (
     career,
     cleaning,
     extended,
+    forecasts,
     matchups,
     models,
     names,
@@ -532,8 +537,6 @@ def assemble_and_split(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-feature mean and population deviation fitted on training rows only."""
-    from pyspark.sql import functions as F
-
     return models.fit_scaling(_split(spark, root).filter(~F.col("is_test")))
 
 
@@ -562,8 +565,6 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
 
 def model_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Held-out calibration of the saved boosted model: predicted bands against observed win rates."""
-    from pyspark.sql import functions as F
-
     rows = _split(spark, root)
     model = _saved_model(spark, root, "boosted")
     return models.calibration(model, rows.filter(F.col("is_test")))
@@ -601,6 +602,61 @@ def score_matchups(spark: SparkSession, root: str) -> DataFrame:
     return tables.store(scores, "matchup_scores")
 
 
+# -- forecasts by models that know earlier bouts only -----------------------------------------
+
+
+def _model_before(spark: SparkSession, root: str, day: dt.date) -> PipelineModel | None:
+    """The model fitted on bouts before ``day``, saved for later runs; none without such bouts."""
+
+    def build() -> DataFrame:
+        model, path = forecasts.fit_before(_training_set(spark, root), day), None
+        if model is not None:
+            path = work_dir(spark, "forecast_model")
+            model.write().save(path)
+        return spark.createDataFrame([(path,)], "path string")
+
+    path = _kept(spark, root, f"model_before_{day}_v{models.MODEL_VERSION}", build).first()["path"]
+    return path and PipelineModel.load(path)
+
+
+def betting_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether betting on the model would have paid, each year's bouts being predicted from earlier years.
+
+    A summary by year is stored beside the bets.
+    """
+    state = _stored_compact_state(spark, root)
+    prices = forecasts.best_prices(bout_odds(spark, root), balanced_bout_labels(spark, root))
+    pairs = prices.withColumnsRenamed({"fighter": "fighter1", "opponent": "fighter2"})
+    rows = tables.store(forecasts.features(pairs, state, _profile_with_record(spark, root, state)), "priced_bouts")
+    years = [r[0] for r in rows.select(F.year("event_date")).distinct().collect()]  # a row for each year with odds
+    _training_set(spark, root)
+    fits = [partial(_model_before, spark, root, dt.date(year, 1, 1)) for year in years]
+    found = [
+        forecasts.with_chance(rows.filter(F.year("event_date") == year), model)
+        for year, model in zip(years, models.side_by_side(spark, fits))
+    ] or [forecasts.with_chance(rows, None)]
+    settled = forecasts.settle(reduce(DataFrame.unionByName, found))
+    settled = tables.store(settled.withColumnsRenamed({"fighter1": "fighter", "fighter2": "opponent"}), "bets")
+    tables.store(forecasts.returns_by_year(settled), "returns_by_year")
+    return settled.select("bout_id", "event_date", "fighter", "opponent", "won", "fighter_price", "opponent_price",
+                          "win_prob", "bet", "profit")
+
+
+def upcoming_card_forecast(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The next scheduled bouts with both records, the model's chance and the bookmakers'.
+
+    ``as_of`` is the day of the forecast: by default that of the latest current odds.
+    """
+    snapshots = _snapshots_table(spark, root)
+    as_of = as_of or forecasts.latest_card_date(snapshots) or dt.date.max
+    events = tables.store(forecasts.scheduled(snapshots, as_of), "scheduled_events")
+    names = events.select(F.explode(F.array(normalize_name("e.home_team"), normalize_name("e.away_team"))).alias("fighter"))
+    careers = tables.store(forecasts.careers_at(_sides(spark, root), names, as_of), "careers")
+    profile = _profile_with_record(spark, root, _stored_compact_state(spark, root))
+    card = forecasts.forecast_card(events, careers, profile, _model_before(spark, root, as_of))
+    return tables.store(card, "card_forecast")
+
+
 # -- extended layout ------------------------------------------------------------------------
 
 
