@@ -80,16 +80,23 @@ def apply_name_aliases(bouts: DataFrame, aliases: DataFrame) -> DataFrame:
     return df
 
 
-def clean_bouts(bouts: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_bouts(bouts: DataFrame, aliases: DataFrame, of: DataFrame | None = None) -> DataFrame:
     """Decided, dated, de-duplicated bouts with aliased names and minutes fought.
 
     Undated rows and rows without a winner (``win = false``) are dropped; a
     NULL ``win`` is kept.  Rows equal in every column but the id are one bout
     re-scraped, and keep the smallest id: a grouped ``min`` so copies collapse
-    in the map-side partial aggregate before any shuffle.
+    in the map-side partial aggregate before any shuffle.  With ``of``
+    (``fighter``, final names), only the bouts of these fighters.
     """
     typed = apply_name_aliases(typed_bouts(bouts), aliases)
     decided = typed.filter(F.col("event_date").isNotNull() & ~F.col("win").eqNullSafe(F.lit(False)))
+    if of is not None:
+        columns, of = decided.columns, broadcast_if_small(of.distinct())
+        for n in (1, 2):
+            name = of.select(F.col("fighter").alias("__of"), F.lit(True).alias(f"__of{n}"))
+            decided = decided.join(name, F.col(f"fighter{n}").eqNullSafe(F.col("__of")), "left").drop("__of")
+        decided = decided.filter("__of1 OR __of2").select(columns)
     content = [c for c in decided.columns if c != "bout_id"]
     unique = decided.groupBy(*content).agg(F.min("bout_id").alias("bout_id"))
     return unique.withColumn(

@@ -4,6 +4,9 @@ Tables live as one Parquet dataset per name under a root folder
 (``<root>/<name>.parquet``).  Reads apply the declared schema from
 ``ringside.schemas`` so a drifted file fails loudly instead of silently
 changing types, and NaN doubles become NULL once, at ingest.
+
+Where a job takes a root folder, it also takes several (``Root``): the later
+ones hold rows that belong to the first one's tables, such as ingested bouts.
 """
 
 from __future__ import annotations
@@ -20,24 +23,47 @@ from ringside.functions import control_seconds, event_date
 from ringside.session import work_dir
 
 
+Root = str | tuple[str, ...]
+
+
+def folders(root: Root) -> tuple[str, ...]:
+    return (root,) if isinstance(root, str) else tuple(root)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path and its file system, on whatever storage it lies."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_paths(spark: SparkSession, root: Root, name: str) -> list[str]:
+    """Where the rows of table ``name`` lie: in the first folder, and in each later one that has the table."""
+    first, *more = (table_path(folder, name) for folder in folders(root))
+    return [first, *(path for path in more if exists(spark, path))]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever storage it lies."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: Root, name: str) -> DataFrame:
     """Scan a stored table with its declared schema (or as stored if undeclared)."""
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(*table_paths(spark, root, name))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -51,7 +77,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def load_raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def load_raw(spark: SparkSession, root: Root) -> tuple[DataFrame, DataFrame]:
     """The two raw scraped tables, bouts and fighters, typed and NaN-free."""
     return nan_to_null(read_table(spark, root, "bouts")), nan_to_null(read_table(spark, root, "fighters"))
 
@@ -96,35 +122,60 @@ def store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
-def content_tag(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
+def content_tag(spark: SparkSession, root: Root, names: tuple[str, ...]) -> str:
     """Changes whenever a file of the tables ``names`` does: a hash of all paths, sizes and times of change."""
-    files = spark.read.format("binaryFile").load([table_path(root, n) for n in names])  # contents are not read
+    files = spark.read.format("binaryFile").load([path for n in names for path in table_paths(spark, root, n)])  # contents are not read
     one = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
     found = files.agg(F.hex(F.bit_xor(one)).alias("tag"), F.count("*").alias("files")).first()
     return f"{found['tag']}-{found['files']}"
 
 
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The tables among the paths ``pattern`` that were written to the end, in order of their names."""
+    hadoop_path, fs = _file_system(spark, f"{pattern}/_SUCCESS")
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(hadoop_path) or [])
+
+
+def keep_path(spark: SparkSession, home: str, build: Callable[[], DataFrame], name: str = "") -> str:
+    """Path of the table that an earlier run finished under ``home``; if there is none, ``build()`` is stored there.
+
+    Each attempt writes to a folder of its own, so one that broke off is never
+    read.  ``name`` is the table's name in that folder, if it is to have one.
+    """
+    done = _finished(spark, f"{home}/*{name}")
+    if not done:
+        build().write.parquet(f"{home}/{uuid.uuid4().hex}{name}")
+        done = _finished(spark, f"{home}/*{name}")
+    return done[0]
+
+
 def keep(spark: SparkSession, home: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table that an earlier run finished under ``home``; if there is none, ``build()``, stored there.
+    """The table at ``keep_path``."""
+    return spark.read.parquet(keep_path(spark, home, build))
+
+
+def publish(spark: SparkSession, home: str, root: Root) -> None:
+    """Make ``root`` what ``published`` returns from now on.
 
-    Each attempt writes to a folder of its own, so one that broke off is never read.
+    The folders are named in one small table, numbered upwards.  Readers see it
+    once it is complete, so they go from all old tables to all new ones in one step.
     """
-    jvm = spark.sparkContext._jvm
-    marks = jvm.org.apache.hadoop.fs.Path(f"{home}/*/_SUCCESS")
-    done = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    if done:
-        return spark.read.parquet(done[0].getPath().getParent().toString())
-    path = f"{home}/{uuid.uuid4().hex}"
-    build().write.parquet(path)
-    return spark.read.parquet(path)
+    if published(spark, home) == folders(root):
+        return
+    done = _finished(spark, f"{home}/*")
+    number = int(done[-1].rsplit("/", 1)[1]) + 1 if done else 0
+    spark.createDataFrame([(list(folders(root)),)], "folders array<string>").write.parquet(f"{home}/{number:012d}")
+
+
+def published(spark: SparkSession, home: str) -> Root | None:
+    """The folders published last under ``home``."""
+    done = _finished(spark, f"{home}/*")
+    return tuple(spark.read.parquet(done[-1]).first()["folders"]) if done else None
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when none is stored yet."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
+    if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

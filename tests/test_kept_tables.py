@@ -55,3 +55,36 @@ def test_refreshed_state_equals_one_computed_from_all_bouts(spark, own_tables):
     assert {(r["bout_id"], r["fighter"], r["change"]) for r in rows} == want and len(rows) == len(want) > 0
     assert {r["change"] for r in rows} >= {"added", "changed"}
     assert sorted(map(str, jobs.refresh_career_state(spark, own_tables).collect())) == sorted(map(str, rows))
+
+
+def test_training_and_scoring_read_the_refreshed_state(spark, own_tables, monkeypatch):
+    monkeypatch.setitem(models.BOOSTED, "maxIter", 3)
+    assert jobs.published(spark, own_tables) == own_tables
+    changes = jobs.refresh_career_state(spark, own_tables)
+    live = jobs.published(spark, own_tables)
+    added = changes.filter("change = 'added' AND fighter IS NOT NULL").orderBy(F.desc("event_date"), "bout_id")
+    state = jobs.compact_state(spark, live)
+    assert added.join(state, ["bout_id", "fighter"], "left_anti").isEmpty()
+    assert added.count() == added.join(jobs.compact_state(spark, own_tables), ["bout_id", "fighter"], "left_anti").count() > 0
+
+    moved = jobs.refresh_predictions(spark, own_tables).toPandas()
+    newest = jobs.published(spark, own_tables)
+    assert newest[:2] == live and len(newest) == 3
+    assert sorted(map(str, jobs.refresh_predictions(spark, own_tables).collect())) == sorted(
+        map(str, jobs.refresh_predictions(spark, own_tables).collect()))
+    assert jobs.published(spark, own_tables) == newest
+    new = {(r["request_id"], r["side"]): r for r in jobs.state_as_of_requests(spark, newest).collect()}
+    scores = {r["request_id"]: r for r in jobs.score_matchups(spark, newest).collect()}
+    old = {r["request_id"]: r for r in jobs.score_matchups(spark, own_tables).collect()}
+    none = lambda x: None if x is None or x != x else x
+    assert len(moved) == len(new) == 2 * len(scores)
+    for r in moved.itertuples():
+        assert none(r.new_wins) == new[r.request_id, r.side]["wins"]
+        assert none(r.new_prob) == scores[r.request_id]["win_prob" if r.side == 1 else "loss_prob"]
+        assert none(r.old_prob) == old[r.request_id]["win_prob" if r.side == 1 else "loss_prob"]
+    whole = own_tables + "-whole"  # one folder with old and new rows, built from nothing
+    for name in ("bouts", "fighters", "name_aliases", "matchup_requests"):
+        jobs.tables.read_table(spark, newest, name).write.parquet(f"{whole}/{name}.parquet")
+    same = lambda a, b: a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert same(jobs.compact_training_set(spark, newest), jobs.compact_training_set(spark, whole))
+    assert same(jobs.snapshot_table(spark, newest), jobs.snapshot_table(spark, whole))
