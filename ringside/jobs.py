@@ -45,7 +45,7 @@ from ringside.streaming import odds_stream, page_stream
 
 
 # Raised whenever a kept table is computed in another way, so that older ones are not read.
-KEPT_VERSION = 1
+KEPT_VERSION = 2
 BOUT_TABLES = ("bouts", "name_aliases")
 STATE_TABLES = (*BOUT_TABLES, "fighters")
 
@@ -260,12 +260,12 @@ def accuracy_defense(spark: SparkSession, root: Root) -> DataFrame:
 
 def last3_averages(spark: SparkSession, root: Root) -> DataFrame:
     """Means of the 93 per-bout inputs over the latest three earlier bouts."""
-    return extended.last3_averages(_sides(spark, root))
+    return extended.last3_averages(_extended_store(spark, root)[0])
 
 
 def career_extremes(spark: SparkSession, root: Root) -> DataFrame:
     """Running best and worst of the 93 per-bout inputs before each bout."""
-    return extended.career_extremes(_sides(spark, root))
+    return extended.career_extremes(_extended_store(spark, root)[0])
 
 
 

@@ -49,14 +49,17 @@ class PriorSpec:
                output as ``<name>_lag1`` .. ``<name>_lag<depth>``.
     positions: name -> predicate; 1-based position of the latest earlier row
                where the predicate holds (NULL when none).
+
+    A value is an expression or the name of a column, which is then read in
+    place; a wide row is not made wider by copies.
     """
 
-    sums: dict[str, Column] = field(default_factory=dict)
-    counts: dict[str, Column] = field(default_factory=dict)
-    maxes: dict[str, Column] = field(default_factory=dict)
-    mins: dict[str, Column] = field(default_factory=dict)
-    lasts: dict[str, Column] = field(default_factory=dict)
-    positions: dict[str, Column] = field(default_factory=dict)
+    sums: dict[str, Column | str] = field(default_factory=dict)
+    counts: dict[str, Column | str] = field(default_factory=dict)
+    maxes: dict[str, Column | str] = field(default_factory=dict)
+    mins: dict[str, Column | str] = field(default_factory=dict)
+    lasts: dict[str, Column | str] = field(default_factory=dict)
+    positions: dict[str, Column | str] = field(default_factory=dict)
     depth: int = 1
 
 
@@ -97,16 +100,18 @@ def prior_state(
     if odd:
         raise ValueError(f"prior_state output names must be plain identifiers: {odd}")
     values: dict[str, Column] = {}
-    for kind, exprs in (
-        ("s", spec.sums),
-        ("c", spec.counts),
-        ("x", spec.maxes),
-        ("n", spec.mins),
-        ("l", spec.lasts),
-        ("p", spec.positions),
-    ):
-        for name, expr in exprs.items():
-            values[f"__{kind}_{name}"] = expr
+
+    def source(kind: str, exprs: dict[str, Column | str]) -> dict[str, str]:
+        """SQL name of the column that holds each value."""
+        values.update({f"__{kind}_{name}": expr for name, expr in exprs.items() if isinstance(expr, Column)})
+        return {name: _q(expr) if isinstance(expr, str) else f"__{kind}_{name}" for name, expr in exprs.items()}
+
+    sums, counts = source("s", spec.sums), source("c", spec.counts)
+    maxes, mins, hits = source("x", spec.maxes), source("n", spec.mins), source("p", spec.positions)
+    if spec.lasts:
+        # One struct, so that a row's latest values are one column for each step back.
+        latest = [F.col(_q(expr)) if isinstance(expr, str) else expr for expr in spec.lasts.values()]
+        values["__l"] = F.struct(*[value.alias(name) for name, value in zip(spec.lasts, latest)])
     # As structs the keys are never NULL, so plain equality matches rows without an
     # entity or bucket too, and the join below keeps the windows' partitioning.
     keys = [F.struct(F.col(key).alias("v")).alias("__k"), F.struct(F.col(bucket).alias("v")).alias("__b")]
@@ -116,28 +121,25 @@ def prior_state(
     in_bucket = f"OVER (PARTITION BY {k}, {b} ORDER BY {', '.join(order)})"
     before_in_bucket = f"OVER (PARTITION BY {k}, {b} ORDER BY {', '.join(order)} {_EARLIER})"
     row_level = [f"row_number() {in_bucket} AS __r", f"count(1) OVER (PARTITION BY {k}, {b}) AS __m"]
-    row_level += [f"sum(__s_{n}) {before_in_bucket} AS __ws_{n}" for n in spec.sums]
-    row_level += [f"count(__c_{n}) {before_in_bucket} AS __wc_{n}" for n in spec.counts]
-    row_level += [f"max(__x_{n}) {before_in_bucket} AS __wx_{n}" for n in spec.maxes]
-    row_level += [f"min(__n_{n}) {before_in_bucket} AS __wn_{n}" for n in spec.mins]
-    row_level += [
-        f"lag(__l_{n}, {i}) {in_bucket} AS __wl{i}_{n}" for n in spec.lasts for i in range(1, depth + 1)
-    ]
+    row_level += [f"sum({c}) {before_in_bucket} AS __ws_{n}" for n, c in sums.items()]
+    row_level += [f"count({c}) {before_in_bucket} AS __wc_{n}" for n, c in counts.items()]
+    row_level += [f"max({c}) {before_in_bucket} AS __wx_{n}" for n, c in maxes.items()]
+    row_level += [f"min({c}) {before_in_bucket} AS __wn_{n}" for n, c in mins.items()]
+    row_level += [f"lag(__l, {i}) {in_bucket} AS __wl{i}" for i in range(1, depth + 1) if spec.lasts]
     rows = base.selectExpr("*", *row_level)
     if spec.positions:
-        rows = rows.selectExpr("*", *[f"CASE WHEN __p_{n} THEN __r END AS __wr_{n}" for n in spec.positions])
+        rows = rows.selectExpr("*", *[f"CASE WHEN {c} THEN __r END AS __wr_{n}" for n, c in hits.items()])
         rows = rows.selectExpr("*", *[f"max(__wr_{n}) {before_in_bucket} AS __wp_{n}" for n in spec.positions])
 
     # One summary row per (key, bucket).
     aggs = ["count(1) AS __cnt"]
-    aggs += [f"sum(__s_{n}) AS __bs_{n}" for n in spec.sums]
-    aggs += [f"count(__c_{n}) AS __bc_{n}" for n in spec.counts]
-    aggs += [f"max(__x_{n}) AS __bx_{n}" for n in spec.maxes]
-    aggs += [f"min(__n_{n}) AS __bn_{n}" for n in spec.mins]
+    aggs += [f"sum({c}) AS __bs_{n}" for n, c in sums.items()]
+    aggs += [f"count({c}) AS __bc_{n}" for n, c in counts.items()]
+    aggs += [f"max({c}) AS __bx_{n}" for n, c in maxes.items()]
+    aggs += [f"min({c}) AS __bn_{n}" for n, c in mins.items()]
     aggs += [f"max(__wr_{n}) AS __bp_{n}" for n in spec.positions]
     if spec.lasts:
-        fields = ", ".join(f"'{n}', __l_{n}" for n in spec.lasts)
-        aggs += [f"max(CASE WHEN __r = __m - {i} THEN named_struct({fields}) END) AS __t{i}" for i in range(depth)]
+        aggs += [f"max(CASE WHEN __r = __m - {i} THEN __l END) AS __t{i}" for i in range(depth)]
     buckets = rows.groupBy(k, b).agg(*[F.expr(a) for a in aggs])
     if spec.lasts:
         latest_first = ", ".join(f"__t{i}" for i in range(depth))
@@ -171,7 +173,7 @@ def prior_state(
     out += [f"least(__pn_{n}, __wn_{n}) AS {_q(n)}" for n in spec.mins]
     out += [f"greatest(__pp_{n}, __off + __wp_{n}) AS {_q(n)}" for n in spec.positions]
     out += [
-        f"CASE WHEN __r > {i} THEN __wl{i}_{n} ELSE get(__ptail, {i} - __r).{_q(n)} END AS {_q(f'{n}_lag{i}')}"
+        f"CASE WHEN __r > {i} THEN __wl{i}.{_q(n)} ELSE get(__ptail, {i} - __r).{_q(n)} END AS {_q(f'{n}_lag{i}')}"
         for n in spec.lasts
         for i in range(1, depth + 1)
     ]

@@ -53,8 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running stored jobs on a cluster")
     root = tempfile.mkdtemp(prefix="ringside-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.sparkContext.setCheckpointDir(root)  # which later calls find
     return root
 
 

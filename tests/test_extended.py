@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 
 from ringside import jobs
-from ringside.plans.extended import EXTENDED_FEATURES
+from ringside.plans.extended import EXTENDED_FEATURES, PER_BOUT_INPUTS
 from ringside.schemas import STATS
 
 
@@ -64,6 +64,28 @@ def test_three_bout_means_and_extremes_match_brute_force(spark, folder):
             assert same.all(), (c, merged.loc[~same, ["bout_id", "fighter", c, f"{c}_want"]].head(3))
 
 
+def test_means_and_extremes_of_derived_inputs_match_brute_force(spark, folder):
+    """A derived input after the latest bout is itself a feature, so its history gives its means and extremes."""
+    sides = jobs.bout_sides(spark, folder).toPandas()
+    state = jobs.extended_state_store(spark, folder).toPandas()
+    state = state[state.fighter.isin(_comparable(sides))]
+    state["_missing"] = state.opponent.isna()
+    state = state.sort_values(["fighter", "event_date", "_missing", "opponent", "bout_id"])
+    derived = [c for c in PER_BOUT_INPUTS if c not in STATS]
+    assert len(derived) == 55 and len(state) > 0
+    for c in derived:
+        history = state[c].astype(float).groupby(state.fighter, sort=False)
+        want = {
+            "3_prev_avg": history.transform(lambda x: x.rolling(3, min_periods=1).mean()),
+            "career_best": history.cummax().groupby(state.fighter, sort=False).ffill(),
+            "career_worst": history.cummin().groupby(state.fighter, sort=False).ffill(),
+        }
+        for kind, values in want.items():
+            got = state[f"{c}_{kind}"].astype(float)
+            same = np.isclose(got, values, rtol=1e-7, atol=1e-9, equal_nan=True)
+            assert same.all(), (c, kind, state.loc[~same, ["bout_id", "fighter", c, f"{c}_{kind}"]].head(3))
+
+
 def test_three_views_are_consistent(spark, odd_dir):
     views = jobs.three_view_features(spark, odd_dir).toPandas()
     assert len(views.columns) == 5 + 3 * (len(EXTENDED_FEATURES) + 5)
