@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringside.operators.numbering import numbered
 from ringside.session import work_dir
 
 
@@ -29,9 +32,17 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``.
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among those that ``find(docs)`` returns.
 
-    The ids are stored first, so that their size decides how they are joined.
+    Where ids repeat or are null, ``find`` gets the rows under numbers of their
+    own, in the order of their ids and texts.  So a row goes only for its own
+    text, never for that of another row with its id, and of rows stored twice
+    one can stay.  The found ids are stored first, so that their size decides how
+    they are joined.
     """
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    columns = docs.columns
+    if not docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        docs = numbered(docs.withColumn("__doc_id", F.col("doc_id")), [F.col("doc_id").asc_nulls_last(), "text"], "doc_id")
+    left = docs.join(stored(find(docs).select("doc_id"), "dropped"), "doc_id", "left_anti")
+    return left.withColumn("doc_id", F.col("__doc_id")).select(columns) if "__doc_id" in docs.columns else left.select(columns)

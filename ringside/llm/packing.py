@@ -38,6 +38,11 @@ class _ByteSigns(dict):
         return self[code]
 
 
+def _letters_only(word: str) -> bool:
+    """Whether ``word`` is all letters, also in the normalised small form that the tokenizer splits."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordIds(dict):
     """Token ids, as little-endian unsigned 32-bit numbers, of words in UTF-8.
 
@@ -58,7 +63,7 @@ class WordIds(dict):
 
     def _encode(self, text: str) -> bytes:
         stem = text.rstrip(string.punctuation)
-        if stem != text and stem.isalpha():  # marks after a letter are split off together
+        if stem != text and _letters_only(stem):  # marks after a letter are split off together
             return self[stem.encode()] + self[text[len(stem) :].encode()]
         plain = text
         if not text.isascii():

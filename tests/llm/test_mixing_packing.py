@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ringside.llm.mixing import mix_sources
-from ringside.llm.packing import pack_documents, sum_of_squares
+from ringside.llm.packing import WordIds, pack_documents, sum_of_squares
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -71,3 +71,10 @@ def test_each_place_has_the_smallest_sum_of_squares():
 def test_empty_tables(make_docs):
     assert mix_sources(make_docs([])).count() == 0
     assert pack_documents(make_docs([]), TOKENIZER).count() == 0
+
+
+def test_words_whose_small_form_is_longer_keep_their_tokens():
+    tokenizer, words = Tokenizer.from_file(TOKENIZER), WordIds(TOKENIZER)
+    for text in ("İ!", "xİ.", "İ", "É!", "ß?", "ΑΣ.", "क़!", "ŉ!", "á!"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(np.frombuffer(words.text_ids(text.encode()), "<u4")) == ids, text

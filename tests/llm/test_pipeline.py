@@ -30,3 +30,18 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     assert kept[2] == kept[1] and set(kept[3]) <= set(kept[2])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(kept[3])
+
+
+def test_duplicate_stages_judge_rows_that_share_an_id(spark, make_docs):
+    rng = random.Random(10)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(50)) for _ in range(5))
+    rows = [(1, a), (2, a + " "), (2, b), (3, c), (3, c), (None, d), (None, d), (4, e), (4, e.replace(" ", "\n", 1))]
+    docs = make_docs([None]).limit(0)
+    table = spark.createDataFrame([(i, t, "en", "s", 0, "x", 1, "y", 2, 3) for i, t in rows], docs.schema)
+    for stage in (corpus_pipeline.remove_exact_duplicates, corpus_pipeline.remove_near_duplicates):
+        left = stage(spark, table, "")
+        assert left.columns == table.columns
+        assert sorted(["".join(r["text"].split()) for r in left.collect()]) == sorted("".join(t.split()) for t in (a, b, c, d, e))
+        assert stage(spark, docs, "").collect() == []
+    ids = sorted((r["doc_id"] or 0) for r in corpus_pipeline.remove_near_duplicates(spark, table, "").collect())
+    assert ids == [0, 1, 2, 3, 4]
