@@ -3,6 +3,10 @@
 Toxic texts go, equal and nearly equal texts are reduced to one, sources are
 mixed to their target weights, and the rest is packed.  Each stage takes the
 documents that the one before has left and is stored before the next begins.
+
+Rows are judged one by one, also where several share a ``doc_id`` or have none.
+A null text counts as empty.  An empty table stays empty, and columns beside
+``doc_id``, ``text`` and ``source`` are passed on unread.
 """
 
 from __future__ import annotations
@@ -20,13 +24,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest document of each group of texts that are equal but for white space."""
-    return without(docs, exact_dedup.exact_duplicates(docs).filter("NOT kept"))
+    """Keep the longest document of each group of texts that are equal but for white space.
+
+    Null and empty texts are one group.  Of documents equally long the smallest ``doc_id`` stays.
+    """
+    return without(docs, lambda d: exact_dedup.exact_duplicates(d).filter("NOT kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of texts with linked SimHash fingerprints."""
-    return without(docs, simhash.near_duplicates(docs, shingle_words=3, max_bits=3).filter("doc_id != component_id"))
+    """Keep the document with the smallest ``doc_id`` of each group of texts with linked SimHash fingerprints."""
+    return without(docs, lambda d: simhash.near_duplicates(d, shingle_words=3, max_bits=3).filter("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
