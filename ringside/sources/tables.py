@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Hash of an appended row's key, stored with it, and how many of them an append looks up one by one.
+KEY_HASH = "__key_hash"
+LOOKUP_KEYS = 1000
+
+
 def _file_system(spark: SparkSession, path: str):
     """A path and its file system, on whatever storage it lies."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -180,18 +186,39 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
+def possible_repeats(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``stored`` that may have a key of ``rows``; both carry the hashes of their keys (``KEY_HASH``).
+
+    A few hashes (up to ``LOOKUP_KEYS``) become equality filters, so that Parquet
+    skips every row group whose Bloom filter holds none of them.  For more, all of
+    ``stored`` is returned.  Rows stored without a hash are always returned.
+    """
+    asked = [r[0] for r in rows.select(KEY_HASH).distinct().limit(LOOKUP_KEYS + 1).collect()]
+    if len(asked) > LOOKUP_KEYS:
+        return stored
+    # Longer lists would reach Parquet only as a range from the smallest to the largest.
+    tests = [F.col(KEY_HASH).isin(asked[at : at + 10]) for at in range(0, len(asked), 10)] or [F.lit(False)]
+    while len(tests) > 1:  # a shallow tree
+        tests = [reduce(Column.__or__, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+    # Rows without a hash are a scan of their own: a Bloom filter can't rule out NULL.
+    return stored.filter(tests[0]).unionAll(stored.filter(F.col(KEY_HASH).isNull()))
+
+
 def append_new_rows(spark: SparkSession, new_rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append the rows whose key is not stored at ``path`` yet; return the added rows.
 
     The anti-join on the key makes a rerun, or a restart after a stop, add
-    nothing twice.  The candidate rows are materialized before the write so
-    the anti-join reads the table as it was before this append.
+    nothing twice.  The added rows are written aside first, so that they are
+    those of the table as it was before this append.  A small append reads only
+    the parts of the table that may hold its keys.
     """
-    existing = read_if_exists(spark, path, new_rows.schema)
-    fresh = new_rows.join(existing.select(*key), on=[new_rows[k].eqNullSafe(existing[k]) for k in key], how="left_anti")
+    rows = _materialize(spark, new_rows.withColumn(KEY_HASH, F.xxhash64(*key)), path)
+    existing = possible_repeats(read_if_exists(spark, path, rows.schema), rows)
+    fresh = rows.join(existing.select(*key), on=[rows[k].eqNullSafe(existing[k]) for k in key], how="left_anti")
     fresh = _materialize(spark, fresh, path)
-    fresh.write.mode("append").parquet(path)
-    return fresh
+    writer = fresh.write.mode("append").option(f"parquet.bloom.filter.enabled#{KEY_HASH}", "true")
+    writer.option(f"parquet.bloom.filter.expected.ndv#{KEY_HASH}", str(max(fresh.count(), 1))).parquet(path)
+    return fresh.drop(KEY_HASH)
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
