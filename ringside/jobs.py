@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ringside import schemas
 from ringside.functions import normalize_name
 from ringside.plans import (
+    attribution,
     career,
     cleaning,
     extended,
@@ -643,7 +644,7 @@ def feature_attribution(spark: SparkSession, root: Root) -> DataFrame:
     """Global mean-absolute Shapley summary of the boosted model; per-row table stored."""
     rows = _split(spark, root)
     model = _saved_model(spark, root, "boosted")
-    per_row = tables.store(models.shapley_contributions(model, rows), "feature_contributions")
+    per_row = tables.store(attribution.contributions(model, rows), "feature_contributions")
     return models.attribution_summary(per_row)
 
 

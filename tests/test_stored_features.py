@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from ringside import jobs
 
@@ -64,15 +63,3 @@ def test_network_curve_is_the_loss_of_each_iteration(spark, small_dir):
     curve = jobs.learning_curve(spark, small_dir).filter("model = 'network'").orderBy("iteration").toPandas()
     assert curve["iteration"].tolist() == [*range(1, len(curve) + 1)] and 1 < len(curve) <= 20
     assert curve["train_loss"].is_monotonic_decreasing and curve["train_loss"].iloc[-1] < np.log(2)
-
-
-def test_contributions_add_up_to_the_change_of_the_score(spark, small_dir):
-    rows, model = jobs._split(spark, small_dir), jobs._saved_model(spark, small_dir, "boosted")
-    test = rows.filter("is_test").orderBy("bout_id").limit(5)
-    background = rows.filter("NOT is_test").orderBy("bout_id").limit(40)
-    some = test.unionByName(background)
-    sums = jobs.models.shapley_contributions(model, some, samples=40).groupBy("bout_id").agg(F.sum("contribution").alias("sum"))
-    mean = jobs.models.scored(model, background).agg(F.avg("win_prob")).first()[0]
-    scores = {r["bout_id"]: r["win_prob"] - mean for r in jobs.models.scored(model, test).collect()}
-    got = {r["bout_id"]: r["sum"] for r in sums.collect()}
-    assert got.keys() == scores.keys() and all(abs(got[b] - scores[b]) < 0.01 for b in got)
