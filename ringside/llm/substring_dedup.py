@@ -1,11 +1,9 @@
-"""Repeated passages removed by relative Lempel-Ziv parsing.
-
-The corpus is its own reference.  It is indexed in blocks of ``window`` words,
-one from every word on, each under the first document that has it.  A document
-is then parsed greedily: a factor starts at the first block that the reference
-has from an earlier place and runs on as long as the next blocks are there too;
-where it ends, the blocks across the boundary are looked up before the parse
-goes on.  Every factor is at least one block long and is a repeated passage.
+"""Repeated passages removed by looking up blocks of words in an index of the corpus.
+
+The corpus is indexed in blocks of ``window`` words, one from every word on, each
+under the first document that has it.  A block that also starts at an earlier
+place is repeated; neighbouring repeated blocks form one passage, whose parts may
+stem from several documents.
 
 Only blocks that can repeat are indexed.  Of the short word runs within a block,
 the one with the least hash is its anchor; equal blocks have equal anchors, and
