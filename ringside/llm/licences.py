@@ -23,15 +23,49 @@ from ringside.llm.common import id_and_bytes
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Opening sentences of common licences and notices, in lower case without punctuation.
+#: Headers and characteristic passages of common licences, in lower case without punctuation.
 TEMPLATES = {
+    # MIT
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties "
+    "of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders "
+    "be liable for any claim damages or other liability": "mit",
+    # Apache 2.0
     "licensed under the apache license version 2 0 you may not use this file except in compliance with the license": "apache-2",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is "
+    "basis without warranties or conditions of any kind either express or implied": "apache-2",
+    "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright "
+    "license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work": "apache-2",
+    # Creative Commons
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    # GNU licences
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "the gnu general public license is a free copyleft license for software and other kinds of works": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general "
+    "public license supplemented by the additional permissions listed below": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed "
+    "to ensure cooperation with the community in the case of network server software": "agpl",
+    # BSD
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but "
+    "not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed": "bsd",
+    # ISC
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+    "that the above copyright notice and this permission notice appear in all copies": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including all implied "
+    "warranties of merchantability and fitness": "isc",
+    # Mozilla
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
+    # Unlicense
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled "
+    "binary for any purpose commercial or non commercial and by any means": "unlicense",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties "
+    "of merchantability fitness for a particular purpose and noninfringement in no event shall the authors be liable for any claim "
+    "damages or other liability": "unlicense",
 }
 LEAST_RUN = 4
 LONGEST_GAP = 8
@@ -135,7 +169,22 @@ class LicenceScanner:
                 if length >= LEAST_RUN:
                     self._chain(chains, spans, start + stop, length, template, at)
         spans += [self._span(template, c) for template, c in chains.items()]
-        return len(words), sorted(set(places)), [s for s in spans if s.cover >= LEAST_COVER]
+        return len(words), sorted(set(places)), self._strongest([s for s in spans if s.cover >= LEAST_COVER])
+
+    def _strongest(self, spans: list[Span]) -> list[Span]:
+        """Of neighbouring spans that mostly overlap, the one with more words of its template.
+
+        Licences of one family differ in single words, so a text follows several of them for a while.
+        """
+        kept: list[Span] = []
+        matched = lambda s: s.cover * len(self.templates[s.template])
+        for span in sorted(spans):
+            last = kept[-1] if kept else None
+            if last and 2 * (min(last.end, span.end) - span.start) > min(last.end - last.start, span.end - span.start):
+                kept[-1] = max(last, span, key=matched)
+            else:
+                kept.append(span)
+        return kept
 
     def _phrases(self, part: list[int], start: int, first: int, stop: int) -> Iterator[tuple[int, int]]:
         for k, phrase in enumerate(self.templates[: self.phrases]):
@@ -167,7 +216,8 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower
     case.  ``phrases`` are whole phrases; ``spans`` cover at least
     ``LEAST_COVER`` of a template.  A null or empty text has neither.  Texts
-    are read whole, each by itself, so nothing is shuffled.
+    are read whole, each by itself, so nothing is shuffled; repeated rows each
+    get their own.
     """
     key = tuple(phrases.items()), tuple(templates.items())
 
