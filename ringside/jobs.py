@@ -26,13 +26,16 @@ from ringside.plans import (
     attribution,
     career,
     cleaning,
+    common_opponents as opponents,
     extended,
     forecasts,
     matchups,
+    method_forecasts,
     models,
     names,
     odds_jobs,
     page_jobs,
+    profile_refresh,
     ratings,
     refresh,
     reports,
@@ -361,6 +364,12 @@ def matchup_diff(spark: SparkSession, root: Root) -> DataFrame:
     return matchups.matchup_diff(_requests(spark, root), _snapshots(spark, root))
 
 
+def common_opponents(spark: SparkSession, root: Root) -> DataFrame:
+    """How the two of each request did against each other and against the opponents they share."""
+    pairs = tables.store(opponents.pair_records(balanced_bout_labels(spark, root)), "pair_records")
+    return opponents.common_opponents(_requests(spark, root), pairs)
+
+
 def conform_features(spark: SparkSession, root: Root) -> DataFrame:
     """Scoring rows in exact training feature order, without keys or label."""
     return matchups.conform_features(matchup_diff(spark, root))
@@ -561,6 +570,34 @@ def ingest_fighter_pages(spark: SparkSession, root: Root) -> DataFrame:
     return spark.read.schema(added.schema).parquet(target)
 
 
+def _newest_profile_values(spark: SparkSession, root: Root) -> DataFrame:
+    def build() -> DataFrame:
+        parsed = tables.store(pages.profiles(_pages(spark, root)), "parsed_profiles")
+        rejects = _lasting_path(spark, root, "profile_rejects")
+        tables.append_new_rows(spark, page_jobs.profile_rejects(parsed), rejects, ["page_id"])
+        return profile_refresh.newest_values(parsed)
+
+    return _kept(spark, root, "newest_profile_values", build, ("crawl_pages",))
+
+
+def refreshed_fighters(spark: SparkSession, root: Root) -> DataFrame:
+    """The fighters table with every known profile brought up to date from its pages; stored once."""
+    build = lambda: profile_refresh.refreshed_fighters(
+        tables.read_table(spark, root, "fighters"), _newest_profile_values(spark, root)
+    )
+    return _kept(spark, root, "refreshed_fighters", build, ("fighters", "crawl_pages"))
+
+
+def refresh_fighter_profiles(spark: SparkSession, root: Root) -> DataFrame:
+    """Bring stored profiles up to date from newer pages; returns every changed field.
+
+    The updated table is what ``refreshed_fighters`` reads.  Pages without a name
+    go to a table of rejects.
+    """
+    refreshed_fighters(spark, root)
+    return profile_refresh.profile_changes(_fighters(spark, root), _newest_profile_values(spark, root))
+
+
 # -- models ----------------------------------------------------------------------------------
 
 
@@ -710,6 +747,30 @@ def upcoming_card_forecast(spark: SparkSession, root: Root, as_of: dt.date | Non
     return tables.store(card, "card_forecast")
 
 
+def method_forecast(spark: SparkSession, root: Root) -> DataFrame:
+    """Each fighter's chance to win by knockout, submission, decision or otherwise, for the latest fifth of bouts.
+
+    The model knows earlier bouts only and is saved; forecasts of the requested
+    match-ups are stored beside.
+    """
+    ways = _clean(spark, root).select("bout_id", method_forecasts.way_won().alias("way"))
+    bouts = _training_set(spark, root).filter("fighter1 <> fighter2").join(ways, "bout_id")
+    bouts = tables.store(bouts, "bouts_with_ways")
+    day = method_forecasts.last_fitted_day(bouts)
+    if day is None:
+        return spark.createDataFrame([], "bout_id long, event_date date, fighter string, ko double, sub double, "
+                                         "decision double, other double, result string")
+
+    def build() -> DataFrame:
+        path = work_dir(spark, "method_model")
+        method_forecasts.fit(bouts.filter(F.col("event_date") <= F.lit(day))).write().save(path)
+        return spark.createDataFrame([(path,)], "path string")
+
+    model = PipelineModel.load(_kept(spark, root, f"method_model_v{models.MODEL_VERSION}", build).first()["path"])
+    tables.store(method_forecasts.forecast(model, matchup_diff(spark, root), "request_id"), "matchup_method_forecasts")
+    return tables.store(method_forecasts.bout_forecasts(model, bouts.filter(F.col("event_date") > F.lit(day))), "method_forecasts")
+
+
 # -- extended layout ------------------------------------------------------------------------
 
 
