@@ -14,6 +14,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from ringside.operators import prior
 from ringside.operators.asof import asof_latest
 from ringside.operators.prior import PriorSpec, prior_state
 
@@ -80,6 +81,20 @@ def test_prior_state_matches_brute_force(spark):
             assert r[name] == value, (r["id"], name, r[name], value)
 
 
+def test_prior_state_of_busy_entities_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(prior, "PART_ROWS", 12)
+    test_prior_state_matches_brute_force(spark)
+
+
+def test_prior_state_shuffles_rows_once_where_no_entity_is_busy(spark):
+    df = spark.createDataFrame(_rows(), "id int, k string, d date, tie int, v double, flag boolean")
+    spec = PriorSpec(sums={"total": F.col("v")}, lasts={"v": F.col("v")}, positions={"last_flag": F.col("flag")}, depth=3)
+    got = prior_state(df, "k", "d", ["tie", "id"], spec)
+    assert len(got.collect()) == 400
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_prior_state_rejects_clashing_names(spark):
     df = spark.createDataFrame([(1, "a", dt.date(2020, 1, 1), 1.0)], "id int, k string, d date, total double")
     try:
