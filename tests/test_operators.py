@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import prior
 from ringside.operators.asof import asof_latest
-from ringside.operators.prior import PriorSpec, prior_state
+from ringside.operators.prior import PriorSpec, in_parts, prior_state
 
 
 def _rows(seed: int = 7, n: int = 400) -> list[tuple]:
@@ -95,6 +95,33 @@ def test_prior_state_shuffles_rows_once_where_no_entity_is_busy(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def _two_passes(df):
+    """The largest count of earlier flags that any earlier row had, and the days of the passes' latest rows."""
+    parted, by = in_parts(df, "k", "d")
+    one = prior_state(parted, "k", "d", ["tie", "id"], PriorSpec(sums={"flags": F.col("flag").cast("int")}),
+                      position_col="_pos1", prev_bucket_col="_day1", parted_by=by)
+    return prior_state(one, "k", "d", ["tie", "id"], PriorSpec(maxes={"most": "flags"}, lasts={"flags": "flags"}), parted_by=by)
+
+
+def test_a_pass_over_another_shuffles_nothing_again(spark, monkeypatch):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id int, k string, d date, tie int, v double, flag boolean")
+    got = _two_passes(df)
+    found = {r["id"]: r.asDict() for r in got.collect()}
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+    seen = {}
+    for i, key, *_ in sorted(rows, key=lambda r: (r[2] or dt.date.min, r[3], r[0])):
+        earlier = seen.setdefault(key, [])
+        flags = sum(f for f, _ in earlier)
+        assert (found[i]["flags"], found[i]["most"]) == (flags, max((n for _, n in earlier), default=None))
+        assert found[i]["flags_lag1"] == (earlier[-1][1] if earlier else None) and found[i]["_pos"] == found[i]["_pos1"]
+        earlier.append((rows[i][5], flags))
+    monkeypatch.setattr(prior, "PART_ROWS", 12)
+    busy = _two_passes(df)
+    assert "__part" in busy.columns and {r["id"]: r.asDict() for r in busy.drop("__k", "__part").collect()} == found
+
+
 def test_prior_state_rejects_clashing_names(spark):
     df = spark.createDataFrame([(1, "a", dt.date(2020, 1, 1), 1.0)], "id int, k string, d date, total double")
     try:
