@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from ringside.sources.tables import overwrite_table
 
 INDEX_COLUMN = "index"
+# Text may hold line breaks, so a task reads whole files; more rows than this go to a further file.
+ROWS_PER_FILE = 100_000
 
 _OPTIONS = {
     "header": "true",
@@ -37,7 +39,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` (without an ``index`` column) as header CSV files at ``path``."""
     if INDEX_COLUMN in df.columns:
         df = df.drop(INDEX_COLUMN)
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

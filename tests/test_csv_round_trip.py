@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringside import jobs, schemas
 from ringside.plans.round_trip import round_trip_table
+from ringside.sources import csv_files
 from ringside.sources.csv_files import export_csv, read_csv
 
 # Made-up profile rows with the text that breaks naive CSV: commas, inch marks,
@@ -59,3 +60,11 @@ def test_raw_tables_round_trip(spark, odd_dir):
     rows = report.collect()
     assert len(rows) == len(schemas.BOUTS.fields) + len(schemas.FIGHTERS.fields)
     assert [r for r in rows if r["mismatches"] or r["rows_out"] != r["rows_in"]] == []
+
+
+def test_long_tables_go_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    df = spark.createDataFrame(PROFILES + [(5, *PROFILES[0][1:])], schemas.FIGHTERS).coalesce(1)
+    export_csv(df, f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/*.csv"))) == 3
+    assert sorted(r["id"] for r in read_csv(spark, f"{tmp_path}/csv", schemas.FIGHTERS).collect()) == [1, 2, 3, 4, 5]
