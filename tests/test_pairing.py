@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from ringside import jobs
-from ringside.plans.matchups import COMPACT_FEATURES, TRAINING_FEATURES
+from ringside.plans.matchups import COMPACT_FEATURES, TRAINING_FEATURES, state_diff
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "small_dir"])
@@ -130,3 +131,22 @@ def _na(v) -> bool:
         return v is None or bool(np.isnan(v))
     except TypeError:
         return False
+
+
+def test_state_diff_shuffles_states_by_bout_alone(spark):
+    features = [f"{i + 1}.0 * value AS `{f}`" for i, f in enumerate(COMPACT_FEATURES)]
+    sides = [(1, "a", 5), (1, "b", 3), (2, "a", 7), (3, "c", 2), (3, "c", 2), (4, None, 9)]
+    state = spark.createDataFrame(sides, "bout_id long, fighter string, value int").selectExpr("bout_id", "fighter", *features)
+    labels = spark.createDataFrame([(1, "b", "a"), (2, "a", "d"), (3, "c", "c"), (4, None, "a")],
+                                   "bout_id long, fighter1 string, fighter2 string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        diff = state_diff(labels, state)
+        found = {r["bout_id"]: [r[f"{f}_diff"] for f in COMPACT_FEATURES] for r in diff.collect()}
+        plan = diff._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    n = len(COMPACT_FEATURES)
+    assert found == {1: [-2.0 * (i + 1) for i in range(n)], 2: [None] * n, 3: [0.0] * n, 4: [None] * n}
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and all("," not in k for k in keys)
