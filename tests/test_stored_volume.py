@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from ringside import jobs
 from ringside.operators.unpivot import unpivot_sides
+from ringside.plans import career
+from ringside.schemas import STATS
+from ringside.sources import tables
+from tests.conftest import table_dir
+
+
+@pytest.fixture
+def own_tables(spark, tmp_path):
+    """A copy of the smallest tables, for which nothing is stored yet."""
+    for name in ("bouts", "fighters", "name_aliases", "matchup_requests"):
+        spark.read.parquet(f"{table_dir('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def stored(spark, root, name, inputs=jobs.BOUT_TABLES):
+    return tables.kept(spark, f"{jobs._kept_home(spark, root, inputs)}/{name}")
+
+
+def same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def test_a_side_reads_only_the_columns_asked_for(spark, tmp_path):
@@ -17,3 +39,11 @@ def test_a_side_reads_only_the_columns_asked_for(spark, tmp_path):
     assert sorted(map(str, names.toPandas()["f"])) == ["None", "a", "b", "c"]
     plan = names._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<f1:string,f2:string>" in plan
+
+
+def test_state_is_stored_as_whole_totals_and_read_as_it_was(spark, own_tables):
+    read = jobs.compact_state(spark, own_tables)
+    types = dict(stored(spark, own_tables, "compact_state").dtypes)
+    assert {types[f"{s}_per_minute"] for s in STATS} == {"bigint"}
+    worked_out = career.compact_state(jobs._side_rows(spark, own_tables))
+    assert read.dtypes == worked_out.dtypes and read.count() > 0 and same(read, worked_out)
