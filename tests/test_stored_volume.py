@@ -47,3 +47,12 @@ def test_state_is_stored_as_whole_totals_and_read_as_it_was(spark, own_tables):
     assert {types[f"{s}_per_minute"] for s in STATS} == {"bigint"}
     worked_out = career.compact_state(jobs._side_rows(spark, own_tables))
     assert read.dtypes == worked_out.dtypes and read.count() > 0 and same(read, worked_out)
+
+
+def test_counts_need_no_stored_state(spark, own_tables):
+    queries = [jobs.outside_record, jobs.profile_diff]
+    alone = [query(spark, own_tables).localCheckpoint() for query in queries]
+    assert stored(spark, own_tables, "compact_state") is None
+    jobs.compact_state(spark, own_tables)
+    for query, rows in zip(queries, alone):
+        assert rows.count() > 0 and same(rows, query(spark, own_tables)), query.__name__
