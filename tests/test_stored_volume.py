@@ -49,10 +49,12 @@ def test_state_is_stored_as_whole_totals_and_read_as_it_was(spark, own_tables):
     assert read.dtypes == worked_out.dtypes and read.count() > 0 and same(read, worked_out)
 
 
-def test_counts_need_no_stored_state(spark, own_tables):
-    queries = [jobs.outside_record, jobs.profile_diff]
+def test_counts_and_extremes_need_no_stored_state(spark, own_tables):
+    queries = [jobs.outside_record, jobs.career_extremes]
     alone = [query(spark, own_tables).localCheckpoint() for query in queries]
     assert stored(spark, own_tables, "compact_state") is None
+    assert stored(spark, own_tables, "extended_state", jobs.STATE_TABLES) is None
     jobs.compact_state(spark, own_tables)
+    jobs.extended_state_store(spark, own_tables)
     for query, rows in zip(queries, alone):
         assert rows.count() > 0 and same(rows, query(spark, own_tables)), query.__name__
