@@ -50,7 +50,7 @@ def test_state_is_stored_as_whole_totals_and_read_as_it_was(spark, own_tables):
 
 
 def test_counts_and_extremes_need_no_stored_state(spark, own_tables):
-    queries = [jobs.outside_record, jobs.career_extremes]
+    queries = [jobs.outside_record, jobs.career_extremes, jobs.matchup_three_view]
     alone = [query(spark, own_tables).localCheckpoint() for query in queries]
     assert stored(spark, own_tables, "compact_state") is None
     assert stored(spark, own_tables, "extended_state", jobs.STATE_TABLES) is None
