@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringside import jobs
 from ringside.operators.unpivot import unpivot_sides
-from ringside.plans import career
+from ringside.plans import career, cleaning, matchups
 from ringside.schemas import STATS
 from ringside.sources import tables
 from tests.conftest import table_dir
@@ -58,3 +58,14 @@ def test_counts_and_extremes_need_no_stored_state(spark, own_tables):
     jobs.extended_state_store(spark, own_tables)
     for query, rows in zip(queries, alone):
         assert rows.count() > 0 and same(rows, query(spark, own_tables)), query.__name__
+
+
+def test_only_bouts_that_share_day_and_names_are_shuffled_whole(spark):
+    # Made up for the test: bout 1 was scraped twice, 3 differs from it in a value, and 5 and 6 lack names.
+    rows = [(2, "2020-03-01", "a", "b", 7), (1, "2020-03-01", "a", "b", 7), (3, "2020-03-01", "a", "b", None),
+            (4, "2020-03-02", "a", "b", 7), (5, None, None, None, 1), (6, None, None, None, 1)]
+    bouts = spark.createDataFrame(rows, "bout_id long, event_date string, fighter1 string, fighter2 string, strikes int")
+    found = cleaning.one_of_each(bouts)
+    assert {(r["bout_id"], r["strikes"]) for r in found.collect()} == {(1, 7), (3, None), (4, 7), (5, 1)}
+    once, merged = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")
+    assert "LeftAnti" in once and "LeftSemi" in merged
