@@ -69,3 +69,13 @@ def test_only_bouts_that_share_day_and_names_are_shuffled_whole(spark):
     assert {(r["bout_id"], r["strikes"]) for r in found.collect()} == {(1, 7), (3, None), (4, 7), (5, 1)}
     once, merged = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")
     assert "LeftAnti" in once and "LeftSemi" in merged
+
+
+def test_requests_need_the_careers_of_their_fighters_alone(spark, own_tables):
+    queries = [jobs.conform_features, jobs.matchup_diff, jobs.state_as_of_requests]
+    alone = [query(spark, own_tables).localCheckpoint() for query in queries]
+    assert stored(spark, own_tables, "compact_state") is None
+    assert stored(spark, own_tables, "snapshot_table", jobs.STATE_TABLES) is None
+    jobs.snapshot_table(spark, own_tables)
+    for query, rows in zip(queries, alone):
+        assert rows.count() > 0 and same(rows, query(spark, own_tables)), query.__name__
