@@ -79,3 +79,17 @@ def test_requests_need_the_careers_of_their_fighters_alone(spark, own_tables):
     jobs.snapshot_table(spark, own_tables)
     for query, rows in zip(queries, alone):
         assert rows.count() > 0 and same(rows, query(spark, own_tables)), query.__name__
+
+
+def test_training_rows_move_only_states_whose_bout_has_both_profiles(spark, monkeypatch):
+    moved, diff = [], matchups.state_diff
+    monkeypatch.setattr(matchups, "state_diff", lambda labels, state, restore: moved.append(state) or diff(labels, state, restore))
+    values = [f"CAST(bout_id AS DOUBLE) AS `{f}`" for f in career.COMPACT_FEATURES]
+    sides = [(1, "a", "b"), (1, "b", "a"), (2, "a", "c"), (2, "c", "a"), (3, "a", "d"), (3, "d", "a")]
+    state = spark.createDataFrame(sides, "bout_id long, fighter string, opponent string").selectExpr("*", *values)
+    labels = state.filter("fighter = 'a'").selectExpr("bout_id", "DATE'2020-03-01' AS event_date", "fighter AS fighter1",
+                                                      "opponent AS fighter2", "1 AS win")
+    profile = spark.createDataFrame([("a", 180.0), ("b", 175.0), ("c", None)], "fighter string, height_cm double").selectExpr(
+        "*", "180D AS reach", "DATE'1990-01-01' AS date_of_birth", "1L AS wins_outside", "0L AS losses_outside")
+    assert [r["bout_id"] for r in matchups.compact_training_set(labels, state, profile).collect()] == [1]
+    assert sorted(r["fighter"] for r in moved[0].collect()) == ["a", "b"]
