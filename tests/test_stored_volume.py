@@ -93,3 +93,10 @@ def test_training_rows_move_only_states_whose_bout_has_both_profiles(spark, monk
         "*", "180D AS reach", "DATE'1990-01-01' AS date_of_birth", "1L AS wins_outside", "0L AS losses_outside")
     assert [r["bout_id"] for r in matchups.compact_training_set(labels, state, profile).collect()] == [1]
     assert sorted(r["fighter"] for r in moved[0].collect()) == ["a", "b"]
+
+
+def test_training_row_losses_move_no_features(spark, own_tables, monkeypatch):
+    kept = {r["bout_id"] for r in jobs.compact_training_set(spark, own_tables).collect()}
+    monkeypatch.setattr(matchups, "state_diff", None)
+    losses = jobs.training_row_losses(spark, own_tables)
+    assert {r["bout_id"] for r in losses.filter("outcome = 'kept'").collect()} == kept != set()
